@@ -17,6 +17,15 @@ SQL_DIR = Path(__file__).with_name("sql")
 DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "fact_trips": ("stg_green_trips", "stg_yellow_trips"),
     "monthly_zone_revenue": ("fact_trips",),
+    "stg_fhv_trips": ("fhv_typed_table",),
+    "fhv_trip_count": ("fhv_typed_table",),
+    "trips_without_locations": ("fhv_typed_table",),
+    "distinct_bases": ("fhv_typed_table",),
+    "distinct_bases_in_range": ("fhv_typed_table",),
+    "fhv_monthly_profile": ("fhv_typed_table",),
+    "shared_ride_share_by_base": ("fhv_typed_table",),
+    "trip_key_duplicates": ("stg_fhv_trips",),
+    "fhv_partitioned_table": ("fhv_typed_table",),
 }
 
 
