@@ -26,6 +26,12 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "shared_ride_share_by_base": ("fhv_typed_table",),
     "trip_key_duplicates": ("stg_fhv_trips",),
     "fhv_partitioned_table": ("fhv_typed_table",),
+    "dim_booth_all": ("stg_booth", "stg_station"),
+    "fact_turnstile": ("stg_turnstile", "stg_station", "dim_booth_all"),
+    "station_interval_ridership": ("stg_turnstile",),
+    "station_daily_ridership": ("station_interval_ridership",),
+    "busiest_stations": ("station_interval_ridership",),
+    "dim_station": ("stg_station",),
 }
 
 
