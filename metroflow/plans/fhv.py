@@ -278,11 +278,13 @@ def external_fhv_table(spark: SparkSession, glob: str, name: str | None = None)
     return spark.read.options(**options).csv(glob)
 
 
-def fhv_external_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the for-hire rows as gzip CSV files, then query them through an external table."""
-    folder = run_folder(spark, "fhv_external_table")
-    land_as_csv(tables.fhv_trips(spark, data_dir), f"{folder}/landed")
-    ext = external_fhv_table(spark, f"{folder}/landed/*.csv.gz", name="fhv_trips_external")
+def external_fhv_trips(spark: SparkSession, glob: str, name: str | None = "fhv_trips_external") -> DataFrame:
+    """Landed for-hire CSV files as one external table, typed as the landed columns.
+
+    Inference may pick timestamps or strings for the datetime columns
+    depending on what the files hold; both come back as their text.
+    """
+    ext = external_fhv_table(spark, glob, name=name)
     return ext.select(
         F.col("int64_field_0").cast("long").alias("int64_field_0"),
         F.col("dispatching_base_num").cast("string").alias("dispatching_base_num"),
