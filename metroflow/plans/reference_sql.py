@@ -32,6 +32,14 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "station_daily_ridership": ("station_interval_ridership",),
     "busiest_stations": ("station_interval_ridership",),
     "dim_station": ("stg_station",),
+    "monthly_trips_by_service": ("fact_trips", "stg_fhv_trips"),
+    "daily_trip_counts": ("fact_trips",),
+    "payment_mix_by_month": ("fact_trips",),
+    "borough_flow_matrix": ("fact_trips",),
+    "tip_rate_by_zone": ("fact_trips",),
+    "payment_type_violations": ("stg_green_trips", "stg_yellow_trips"),
+    "fact_fhv_trips": ("stg_fhv_trips",),
+    "fhv_partitioned_clustered_table": ("fhv_typed_table",),
 }
 
 

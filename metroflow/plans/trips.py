@@ -358,3 +358,20 @@ def payment_type_violations(green_staged: DataFrame, yellow_staged: DataFrame, a
 def payment_type_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_type_violations(staged_green(spark, data_dir), staged_yellow(spark, data_dir))
 
+
+
+def monthly_trips_by_service(taxi_facts: DataFrame, fhv_facts: DataFrame) -> DataFrame:
+    """Trips per service (Green, Yellow, FHV) and pickup month; repeated for-hire keys each count."""
+    taxi = taxi_facts.select("service_type", "pickup_datetime")
+    fhv = fhv_facts.select(F.lit("FHV").alias("service_type"), "pickup_datetime")
+    return (
+        taxi.unionByName(fhv)
+        .groupBy("service_type", month_start_date("pickup_datetime").alias("month"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+
+
+def monthly_trips_by_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from metroflow.plans.fhv import staged_fhv_frame
+
+    return monthly_trips_by_service(fact_trips_frame(spark, data_dir), staged_fhv_frame(spark, data_dir))

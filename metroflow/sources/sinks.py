@@ -86,8 +86,18 @@ def rewrite_even_files(df: DataFrame, path: str, files: int, compression: str |
 
 
 def write_csv(df: DataFrame, path: str, compression: str | None = "gzip", mode: str = "overwrite", quote_all: bool = False) -> str:
-    """Write CSV with a header (gzip by default); NULL is written as an empty field."""
-    writer = df.write.mode(mode).option("header", True)
+    """Write CSV with a header (gzip by default).
+
+    Text is written exactly as given (no whitespace trimming); NULL and empty
+    text are both written as an empty field.
+    """
+    writer = (
+        df.write.mode(mode)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("emptyValue", "")
+    )
     if compression:
         writer = writer.option("compression", compression)
     if quote_all:
