@@ -1,8 +1,9 @@
 """The declared checks of the trip and turnstile models, and the full trip-star build.
 
-Models are materialised once with a reliable checkpoint before their checks
-run, so the fifteen or twenty-one checks read stored rows instead of
-recomputing the staging (and its deduplication shuffle) once per check.
+Models are materialised once as Parquet before their checks run, so the
+fifteen or twenty-one checks read stored columns (each check only the column
+it inspects) instead of recomputing the staging, and its deduplication
+shuffle, once per check.
 """
 
 from __future__ import annotations
@@ -12,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from metroflow.operators.quality import Check, run_checks
 from metroflow.plans import fhv, trips, turnstiles
 from metroflow.sources import tables
-from metroflow.sources.sinks import replace_table
-from metroflow.sources.storage import checkpointed, run_folder
+from pyspark import StorageLevel
+
+from metroflow.sources.sinks import materialize, replace_table
+from metroflow.sources.storage import run_folder
 
 ACCEPTED_PAYMENT_TYPES = (1, 2, 3, 4, 5, 6)
 
@@ -59,27 +62,28 @@ def turnstile_checks() -> list[Check]:
     return checks
 
 
-def trip_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def trip_models(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
     return {
-        "stg_green_trips": checkpointed(trips.staged_green(spark, data_dir)),
-        "stg_yellow_trips": checkpointed(trips.staged_yellow(spark, data_dir)),
-        "stg_fhv_trips": checkpointed(fhv.staged_fhv_frame(spark, data_dir)),
+        "stg_green_trips": materialize(trips.staged_green(spark, data_dir), f"{folder}/stg_green_trips"),
+        "stg_yellow_trips": materialize(trips.staged_yellow(spark, data_dir), f"{folder}/stg_yellow_trips"),
+        "stg_fhv_trips": materialize(fhv.staged_fhv_frame(spark, data_dir), f"{folder}/stg_fhv_trips"),
         "zone_lookup": tables.zone_lookup(spark, data_dir),
     }
 
 
 def trip_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fifteen declared checks on the staged trip models."""
-    return run_checks(trip_models(spark, data_dir), trip_checks())
+    folder = run_folder(spark, "trip_quality_report")
+    return run_checks(trip_models(spark, data_dir, folder), trip_checks())
 
 
-def turnstile_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def turnstile_models(spark: SparkSession, data_dir: str, folder: str) -> dict[str, DataFrame]:
     readings = tables.turnstile_readings(spark, data_dir)
-    stg_station = checkpointed(turnstiles.stage_stations(readings))
-    stg_booth = checkpointed(turnstiles.stage_booths(readings))
-    stg_turnstile = checkpointed(turnstiles.stage_readings(readings))
-    dim_booth = checkpointed(turnstiles.resolve_booths(stg_booth, stg_station))
-    fact = checkpointed(turnstiles.reading_facts(stg_turnstile, stg_station, dim_booth))
+    stg_station = materialize(turnstiles.stage_stations(readings), f"{folder}/stg_station")
+    stg_booth = materialize(turnstiles.stage_booths(readings), f"{folder}/stg_booth")
+    stg_turnstile = materialize(turnstiles.stage_readings(readings), f"{folder}/stg_turnstile")
+    dim_booth = materialize(turnstiles.resolve_booths(stg_booth, stg_station), f"{folder}/dim_booth")
+    fact = materialize(turnstiles.reading_facts(stg_turnstile, stg_station, dim_booth), f"{folder}/fact_turnstile")
     return {
         "stg_station": stg_station,
         "dim_station": stg_station,
@@ -92,7 +96,8 @@ def turnstile_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 def turnstile_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the twenty-one declared checks on the turnstile models (all readings as one load)."""
-    return run_checks(turnstile_models(spark, data_dir), turnstile_checks())
+    folder = run_folder(spark, "turnstile_quality_report")
+    return run_checks(turnstile_models(spark, data_dir, folder), turnstile_checks())
 
 
 def trip_star_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,11 +110,21 @@ def trip_star_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "trip_star_build")
     zones = tables.zone_lookup(spark, data_dir)
     replace_table(trips.zone_dimension(zones).coalesce(1), f"{folder}/dim_zones")
-    green, yellow = trips.staged_green(spark, data_dir), trips.staged_yellow(spark, data_dir)
-    staged_fhv = fhv.staged_fhv_frame(spark, data_dir)
-    facts = trips.store_fact_trips(trips.trip_facts(green, yellow, zones), f"{folder}/fact_trips")
-    fhv.store_fact_fhv(staged_fhv, f"{folder}/fact_fhv_trips")
-    replace_table(trips.zone_revenue(facts), f"{folder}/dm_monthly_zone_revenue")
-    models = {"stg_green_trips": green, "stg_yellow_trips": yellow, "stg_fhv_trips": staged_fhv, "zone_lookup": zones}
-    replace_table(run_checks(models, trip_checks()).coalesce(1), f"{folder}/check_report")
+    # Staging stays unstored; it is kept in executor memory (spilling to disk)
+    # for the length of the build so facts and checks share one computation.
+    staged = [
+        trips.staged_green(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK),
+        trips.staged_yellow(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK),
+        fhv.staged_fhv_frame(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK),
+    ]
+    green, yellow, staged_fhv = staged
+    try:
+        facts = trips.store_fact_trips(trips.trip_facts(green, yellow, zones), f"{folder}/fact_trips")
+        fhv.store_fact_fhv(staged_fhv, f"{folder}/fact_fhv_trips")
+        replace_table(trips.zone_revenue(facts), f"{folder}/dm_monthly_zone_revenue")
+        models = {"stg_green_trips": green, "stg_yellow_trips": yellow, "stg_fhv_trips": staged_fhv, "zone_lookup": zones}
+        replace_table(run_checks(models, trip_checks()).coalesce(1), f"{folder}/check_report")
+    finally:
+        for df in staged:
+            df.unpersist()
     return spark.read.parquet(f"{folder}/dm_monthly_zone_revenue")

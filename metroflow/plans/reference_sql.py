@@ -40,6 +40,8 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "payment_type_violations": ("stg_green_trips", "stg_yellow_trips"),
     "fact_fhv_trips": ("stg_fhv_trips",),
     "fhv_partitioned_clustered_table": ("fhv_typed_table",),
+    "trip_quality_report": ("stg_green_trips", "stg_yellow_trips", "stg_fhv_trips"),
+    "turnstile_quality_report": ("stg_station", "stg_booth", "stg_turnstile", "dim_booth_all", "fact_turnstile"),
 }
 
 
