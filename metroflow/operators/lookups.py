@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def is_small(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``dim`` has at most ``row_limit`` rows (counts at most ``row_limit + 1``)."""
+    return dim.limit(row_limit + 1).count() <= row_limit
+
+
 def checked_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``broadcast(dim)`` when it has at most ``row_limit`` rows, else ``dim`` unchanged."""
-    n = dim.limit(row_limit + 1).count()
-    return F.broadcast(dim) if n <= row_limit else dim
+    return F.broadcast(dim) if is_small(dim, row_limit) else dim
 
 
 def prefixed(dim: DataFrame, prefix: str, columns: Sequence[str]) -> DataFrame:

@@ -9,7 +9,8 @@ the rows of the model they inspect.
 * ``relationships``   - rows whose non-NULL value is missing from the parent column
 * ``accepted_values`` - distinct non-NULL values outside the accepted list
 
-All ``not_null`` checks of one model are answered by a single scan.
+All row-level checks of one model (not-null, accepted values, relationships
+to a parent small enough to broadcast) are answered by a single scan.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from metroflow.operators.lookups import is_small
+
 REPORT_SCHEMA = "model string, column_name string, check_name string, violations bigint, severity string"
 
 
@@ -67,31 +70,80 @@ def accepted_values_violations(df: DataFrame, column: str, values: Sequence) ->
     return bad.agg(F.count_distinct(column).alias("violations"))
 
 
+def _one_scan(
+    df: DataFrame, checks: list[Check], models: dict[str, DataFrame], parents: dict
+) -> tuple[DataFrame, list[Check]]:
+    """Answer a model's not-null, accepted-values and small-parent relationship checks in one scan.
+
+    Parent keys of a relationship are joined with a size-checked broadcast
+    (distinct keys, so no row is repeated); checks whose parent is too large
+    to broadcast are returned for a separate anti-join.
+    """
+    df_joined = df
+    counted: list[tuple[Check, object]] = []
+    rest: list[Check] = []
+    for i, c in enumerate(checks):
+        col = F.col(c.column)
+        if c.name == "not_null":
+            counted.append((c, F.count_if(col.isNull())))
+        elif c.name == "accepted_values":
+            counted.append((c, F.count_distinct(F.when(col.isNotNull() & ~col.isin(list(c.values)), col))))
+        elif c.name == "relationships":
+            key = f"_parent_key_{i}"
+            if c.parent not in parents:
+                pm, pc = c.parent
+                keys = models[pm].select(F.col(pc).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+                parents[c.parent] = (keys, is_small(keys))
+            keys, small = parents[c.parent]
+            if small:
+                df_joined = df_joined.join(F.broadcast(keys.withColumnRenamed("_k", key)), col == F.col(key), "left")
+                counted.append((c, F.count_if(col.isNotNull() & F.col(key).isNull())))
+            else:
+                rest.append(c)
+        else:
+            rest.append(c)
+    if not counted:
+        return None, rest
+    row = df_joined.agg(*[expr.alias(f"_v{i}") for i, (_, expr) in enumerate(counted)])
+    entries = [
+        F.struct(
+            F.lit(c.model).alias("model"),
+            F.lit(c.column).alias("column_name"),
+            F.lit(c.name).alias("check_name"),
+            F.col(f"_v{i}").cast("long").alias("violations"),
+            F.lit(c.severity).alias("severity"),
+        )
+        for i, (c, _) in enumerate(counted)
+    ]
+    return row.select(F.inline(F.array(*entries))), rest
+
+
 def run_checks(models: dict[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
     """Evaluate ``checks`` over ``models``; one row per check with its status.
 
-    ``status`` is ``pass`` when the check counts no violation, else its severity.
+    Each model is scanned once for its row-level checks; every ``unique``
+    check adds one aggregation on its column. ``status`` is ``pass`` when the
+    check counts no violation, else its severity.
     """
     checks = list(checks)
     parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
+    parents: dict = {}
     for c in checks:
-        if c.name == "not_null":
-            by_model.setdefault(c.model, []).append(c)
-    for model, nn in by_model.items():
-        wide = not_null_violations(models[model], [c.column for c in nn])
-        for c in nn:
-            parts.append(_labelled(wide.select(F.col(c.column).alias("violations")), c))
-    for c in checks:
-        if c.name == "unique":
-            parts.append(_labelled(unique_violations(models[c.model], c.column), c))
-        elif c.name == "relationships":
+        if c.name not in {"unique", "not_null", "relationships", "accepted_values"}:
+            raise ValueError(f"unknown check {c.name}")
+        by_model.setdefault(c.model, []).append(c)
+    for model, model_checks in by_model.items():
+        row_level = [c for c in model_checks if c.name != "unique"]
+        scanned, rest = _one_scan(models[model], row_level, models, parents)
+        if scanned is not None:
+            parts.append(scanned)
+        for c in rest:
             pm, pc = c.parent
             parts.append(_labelled(relationship_violations(models[c.model], c.column, models[pm], pc), c))
-        elif c.name == "accepted_values":
-            parts.append(_labelled(accepted_values_violations(models[c.model], c.column, c.values), c))
-        elif c.name != "not_null":
-            raise ValueError(f"unknown check {c.name}")
+        for c in model_checks:
+            if c.name == "unique":
+                parts.append(_labelled(unique_violations(models[c.model], c.column), c))
     report = reduce(DataFrame.unionByName, parts)
     return report.select(
         "model",

@@ -24,6 +24,7 @@ from metroflow.functions.columns import (
     to_integer,
 )
 from metroflow.sources import tables
+from metroflow.sources.files import csv_scan_inferred, external_table
 from metroflow.sources.sinks import replace_table, write_csv
 from metroflow.sources.storage import run_folder
 
@@ -271,11 +272,9 @@ def external_fhv_table(spark: SparkSession, glob: str, name: str | None = None)
     Column types are inferred over the whole input. With ``name`` the files are
     also registered in the catalog as an unmanaged (external) CSV table.
     """
-    options = {"header": "true", "inferSchema": "true"}
     if name:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        return spark.catalog.createTable(name, path=glob, source="csv", **options)
-    return spark.read.options(**options).csv(glob)
+        return external_table(spark, name, glob)
+    return csv_scan_inferred(spark, glob)
 
 
 def external_fhv_trips(spark: SparkSession, glob: str, name: str | None = "fhv_trips_external") -> DataFrame:

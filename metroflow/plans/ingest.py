@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from metroflow.functions.columns import month_start_date, parse_datetime, timestamp_text
 from metroflow.operators.indexing import with_row_index
 from metroflow.sources import tables
+from metroflow.sources.files import csv_scan_typed, seed_load
 from metroflow.sources.sinks import append_table, replace_table, rewrite_even_files, write_csv
 from metroflow.sources.storage import is_committed, run_folder
 
@@ -145,32 +146,17 @@ def csv_to_parquet(
 ) -> DataFrame:
     """Read CSV with a declared schema, checking each file's header, and rewrite it as even Parquet files.
 
-    ``enforceSchema=false`` makes the reader compare every file's header with
-    the schema (names, case ignored) and reject a mismatching file instead of
-    reading it by position. Cells that do not fit their type become NULL.
+    A file whose header does not name the schema's columns (case ignored) is
+    rejected rather than read by position; cells that do not fit their type
+    become NULL.
     """
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(csv_path)
-    )
-    rewrite_even_files(df, out_path, files, compression)
+    rewrite_even_files(csv_scan_typed(spark, csv_path, schema), out_path, files, compression)
     return spark.read.parquet(out_path)
 
 
 def seed_csv_to_parquet(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
     """Read a zone seed CSV as text, type its ID as a number and overwrite one Parquet file."""
-    raw = spark.read.option("header", True).csv(csv_path)
-    cols = {c.lower(): c for c in raw.columns}
-    typed = raw.select(
-        F.col(cols["locationid"]).cast("long").alias("locationid"),
-        F.col(cols["borough"]).alias("borough"),
-        F.col(cols["zone"]).alias("zone"),
-        F.col(cols["service_zone"]).alias("service_zone"),
-    )
+    typed = seed_load(spark, csv_path, {"locationid": "bigint"}).select("locationid", "borough", "zone", "service_zone")
     typed.coalesce(1).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

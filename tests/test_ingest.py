@@ -73,3 +73,24 @@ def test_feed_freshness_status(spark, sf001):
     latest = rows["hvfhv_trips"].latest_pickup
     near = ingest.feed_freshness(spark, sf001, as_of=latest + dt.timedelta(hours=7)).collect()
     assert {r.feed: r.status for r in near}["hvfhv_trips"] == "warn"
+
+
+def test_monthly_scan_reads_only_present_months(spark, sf001, scratch_dir):
+    from metroflow.sources.files import monthly_scan
+
+    src = tables.hvfhv_trips(spark, sf001)
+    ingest.land_missing_months(spark, src, scratch_dir, 2021, month=0)
+    df = monthly_scan(spark, f"{scratch_dir}/fhvhv", "fhvhv_tripdata", 2021, 0, schema=None)
+    periods = {r.period: r["count"] for r in df.groupBy("period").count().collect()}
+    assert set(periods) == {"2021-05", "2021-06"}
+    assert sum(periods.values()) == src.count()
+
+
+def test_seed_load_types_overridden_columns(spark, scratch_dir):
+    from metroflow.sources.files import seed_load
+
+    zones = spark.createDataFrame([("1", "Northside", "Alpha Park", "Boro Zone"), ("x", "Unknown", None, "N/A")],
+                                  "LocationID string, Borough string, Zone string, service_zone string")
+    write_csv(zones.coalesce(1), f"{scratch_dir}/seed.csv", compression=None, quote_all=True)
+    got = seed_load(spark, f"{scratch_dir}/seed.csv", {"LocationID": "bigint"}).orderBy("borough").collect()
+    assert got[0].locationid == 1 and got[1].locationid is None and got[1].zone is None
