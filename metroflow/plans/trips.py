@@ -326,9 +326,12 @@ def trip_zone_orphans(green_raw: DataFrame, yellow_raw: DataFrame, zones: DataFr
     zone seed runs over distinct IDs rather than over every trip.
     """
     def ends(df: DataFrame, service: str) -> DataFrame:
-        pu = df.select(F.lit(service).alias("service_type"), F.lit("pickup").alias("trip_end"), F.col("pulocationid").cast("long").alias("locationid"))
-        do = df.select(F.lit(service).alias("service_type"), F.lit("dropoff").alias("trip_end"), F.col("dolocationid").cast("long").alias("locationid"))
-        return pu.unionByName(do)
+        # Both trip ends from one scan: each row becomes a pickup and a drop-off entry.
+        pair = F.array(
+            F.struct(F.lit("pickup").alias("trip_end"), F.col("pulocationid").cast("long").alias("locationid")),
+            F.struct(F.lit("dropoff").alias("trip_end"), F.col("dolocationid").cast("long").alias("locationid")),
+        )
+        return df.select(F.lit(service).alias("service_type"), F.inline(pair))
 
     counted = (
         ends(green_raw, "Green")
