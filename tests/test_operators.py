@@ -74,3 +74,19 @@ def test_checked_broadcast_respects_the_bound(spark):
         assert big.count() == 1000
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_counter_deltas_split_by_day_equal_the_plain_window(spark):
+    import datetime as dt
+
+    rows = []
+    for dev in ("a", "b"):
+        total = 0
+        for h in range(0, 24 * 5, 5):
+            total = 0 if (dev == "a" and h == 50) else total + h % 7 + 1
+            rows.append((dev, dt.datetime(2021, 1, 1) + dt.timedelta(hours=h), total))
+    df = spark.createDataFrame(rows, "dev string, t timestamp_ntz, c long")
+    plain = counter_deltas(df, ["dev"], "t", {"d": "c"}).select("dev", "t", "d").collect()
+    split = counter_deltas(df, ["dev"], "t", {"d": "c"}, split_by=F.to_date("t")).select("dev", "t", "d").collect()
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, split))
+    assert sum(1 for r in split if r.d is None) == 3
