@@ -169,7 +169,7 @@ def staged_fhv_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_partitioned(typed: DataFrame, path: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """Store typed trips with one folder per pickup day; return the stored table."""
-    replace_table(with_pickup_day(typed), path, ["pickup_day"], list(cluster_by))
+    replace_table(with_pickup_day(typed), path, ["pickup_day"], list(cluster_by), spread_by=["pickup_datetime"])
     stored = typed.sparkSession.read.parquet(path)
     return stored.select(*FHV_COLUMNS, "pickup_day")
 
@@ -212,7 +212,11 @@ def fact_fhv_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_fact_fhv(staged: DataFrame, path: str) -> DataFrame:
     replace_table(
-        staged.withColumn("pickup_day", day_of("pickup_datetime")), path, ["pickup_day"], ["affiliated_base_number"]
+        staged.withColumn("pickup_day", day_of("pickup_datetime")),
+        path,
+        ["pickup_day"],
+        ["affiliated_base_number"],
+        spread_by=["pickup_datetime"],
     )
     return staged.sparkSession.read.parquet(path).select(*STAGED_FHV_COLUMNS)
 

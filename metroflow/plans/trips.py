@@ -223,7 +223,13 @@ def fact_trips_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_fact_trips(facts: DataFrame, path: str) -> DataFrame:
     """Store trip facts partitioned by pickup day and clustered by vendor; return the stored rows."""
-    replace_table(facts.withColumn("pickup_day", day_of("pickup_datetime")), path, ["pickup_day"], ["vendorid"])
+    replace_table(
+        facts.withColumn("pickup_day", day_of("pickup_datetime")),
+        path,
+        ["pickup_day"],
+        ["vendorid"],
+        spread_by=["pickup_datetime"],
+    )
     return facts.sparkSession.read.parquet(path).select(*FACT_TRIP_COLUMNS)
 
 

@@ -26,17 +26,21 @@ def replace_table(
     cluster_by: Sequence[str] = (),
     compression: str | None = None,
     fmt: str = "parquet",
+    spread_by: Sequence[str] = (),
 ) -> str:
     """Write ``df`` to ``path``, replacing what was there; return ``path``.
 
     With ``partition_by`` the table gets one folder per value; with
     ``cluster_by`` rows are co-located and sorted by those columns (within each
-    partition value when both are given).
+    partition value when both are given). ``spread_by`` adds finer range keys
+    (e.g. a timestamp) so that a single very large (partition, cluster) value
+    is split across several tasks and files instead of one.
     """
     out = df
     part, clus = list(partition_by), list(cluster_by)
     if part or clus:
-        out = out.repartitionByRange(*(part + clus)).sortWithinPartitions(*(part + clus))
+        keys = part + clus + list(spread_by)
+        out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
     writer = out.write.mode("overwrite").format(fmt)
     if part:
         writer = writer.partitionBy(*part)

@@ -88,3 +88,17 @@ def test_publish_rides_shapes_messages(spark, sf001):
     body = json.loads(sample.value.decode())
     assert sample.key.decode() == str(int(body["pickup_location_id"]))
     assert body["source"] == "rides_fhv"
+
+
+def test_salted_stream_join_equals_plain_interval_join(spark, sf001):
+    msgs = tables.ride_messages(spark, sf001).where(F.col("topic").isin("rides_green", "rides_fhv"))
+    parsed = rides.parse_rides(msgs)
+    got = rides.stream_green_fhv_join_job(spark, sf001)
+    g = parsed.where(F.col("topic") == "rides_green").alias("g")
+    f = parsed.where(F.col("topic") == "rides_fhv").alias("f")
+    diff = F.abs(F.unix_timestamp("f.pickup_datetime") - F.unix_timestamp("g.pickup_datetime"))
+    expected = g.join(
+        f, (F.col("g.pickup_location_id") == F.col("f.pickup_location_id")) & (diff <= 600), "inner"
+    ).select(F.col("g.offset").alias("green_offset"), F.col("f.offset").alias("fhv_offset"))
+    assert got.count() > 0
+    assert sorted(map(tuple, got.select("green_offset", "fhv_offset").collect())) == sorted(map(tuple, expected.collect()))
