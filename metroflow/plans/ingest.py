@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from metroflow.operators.indexing import with_row_index
 from metroflow.sources import tables
 from metroflow.sources.files import csv_scan_typed, seed_load
 from metroflow.sources.sinks import append_table, replace_table, rewrite_even_files, write_csv
-from metroflow.sources.storage import is_committed, run_folder
+from metroflow.sources.storage import claim_for_replace, commit_by_rename, is_committed, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -103,11 +104,13 @@ def land_missing_months(
     """Land, as gzip CSV with a header and a leading row index, each month without committed output.
 
     ``month`` 0 means all twelve. A month with no source rows produces no
-    file. Each month is its own committed write, so a stop mid-run leaves
-    finished months committed and unfinished ones without a marker, to be
-    redone (overwritten) by the next run.
+    file. Each month is written to a fresh attempt folder and moved to its
+    final path only once Spark has committed it, so the final path holds
+    either nothing or a whole month: a stop mid-run leaves finished months in
+    place, and the next run lands exactly the months still missing.
     """
     landed = []
+    attempts = f"{root}/_attempts/{uuid.uuid4().hex}"
     for m in range(1, 13) if month == 0 else [month]:
         path = month_file(root, folder, prefix, year, m, "csv.gz")
         if is_committed(spark, path):
@@ -118,7 +121,9 @@ def land_missing_months(
         text = rows.select(
             *[timestamp_text(c).alias(c) if isinstance(rows.schema[c].dataType, (T.TimestampNTZType, T.TimestampType)) else F.col(c) for c in rows.columns]
         )
-        write_csv(with_row_index(text, "row_index"), path, compression="gzip")
+        attempt = f"{attempts}/{prefix}_{year}-{m:02d}.csv.gz"
+        write_csv(with_row_index(text, "row_index"), attempt, compression="gzip")
+        commit_by_rename(spark, attempt, path)
         landed.append(path)
     return landed
 
@@ -157,6 +162,7 @@ def csv_to_parquet(
 def seed_csv_to_parquet(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
     """Read a zone seed CSV as text, type its ID as a number and overwrite one Parquet file."""
     typed = seed_load(spark, csv_path, {"locationid": "bigint"}).select("locationid", "borough", "zone", "service_zone")
+    claim_for_replace(spark, out_path)
     typed.coalesce(1).write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

@@ -85,7 +85,7 @@ def tip_amount_model_job(spark: SparkSession, data_dir: str, seed: int = 42) ->
     features = spark.read.parquet(f"{folder}/features")
     train, test = split_by_time(features)
     model = train_tip_model(train, seed)
-    model.write().overwrite().save(f"{folder}/model")
+    model.write().save(f"{folder}/model")
     predictions, metrics = evaluate(model, train, test)
     replace_table(metrics.coalesce(1), f"{folder}/metrics")
     for row in spark.read.parquet(f"{folder}/metrics").collect():

@@ -48,9 +48,16 @@ def parquet_scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def external_table(spark: SparkSession, name: str, glob: str, fmt: str = "csv", infer: bool = True) -> DataFrame:
-    """Register files matching ``glob`` as an unmanaged table ``name`` without copying them."""
+    """Register files matching ``glob`` as an unmanaged table ``name`` without copying them.
+
+    An earlier external table of that name is unregistered first (its files
+    stay); a managed table of that name is never dropped.
+    """
     options = {"header": "true", "inferSchema": "true" if infer else "false"} if fmt == "csv" else {}
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"table {name} exists and is not external; choose another name")
+        spark.sql(f"DROP TABLE {name}")
     return spark.catalog.createTable(name, path=glob, source=fmt, **options)
 
 

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metroflow.sources.storage import claim_for_replace, note_written
+
 
 def replace_table(
     df: DataFrame,
@@ -36,6 +38,7 @@ def replace_table(
     (e.g. a timestamp) so that a single very large (partition, cluster) value
     is split across several tasks and files instead of one.
     """
+    claim_for_replace(df.sparkSession, path)
     out = df
     part, clus = list(partition_by), list(cluster_by)
     if part or clus:
@@ -58,6 +61,7 @@ def append_table(
     fmt: str = "parquet",
 ) -> str:
     """Append the rows of ``df`` to the table at ``path`` (created if absent)."""
+    note_written(path)
     writer = df.write.mode("append").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -71,6 +75,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     """Replace only the partitions that ``df`` holds rows for; others stay untouched."""
     if not partition_by:
         raise ValueError("overwrite_partitions needs partition columns")
+    claim_for_replace(df.sparkSession, path)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -82,6 +87,8 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 def rewrite_even_files(df: DataFrame, path: str, files: int, compression: str | None = None, mode: str = "overwrite") -> str:
     """Rewrite a dataset as ``files`` Parquet files of roughly equal row count."""
+    if mode == "overwrite":
+        claim_for_replace(df.sparkSession, path)
     writer = df.repartition(files).write.mode(mode)
     if compression:
         writer = writer.option("compression", compression)

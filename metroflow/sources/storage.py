@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 APP_FOLDER = "metroflow"
 
+# Paths this process has written in this run; only these may be replaced.
+_WRITTEN_THIS_RUN: set[str] = set()
+
 
 def storage_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; fails when it is unset."""
@@ -45,6 +48,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _key(path: str) -> str:
+    return path.rstrip("/")
+
+
+def claim_for_replace(spark: SparkSession, path: str) -> None:
+    """Allow replacing ``path`` only if it does not exist yet or this run created it.
+
+    Replacing deletes the old files, so a table left by an earlier run or by
+    someone else is never replaced; the caller gets an error instead.
+    """
+    if _key(path) not in _WRITTEN_THIS_RUN and path_exists(spark, path):
+        raise FileExistsError(f"{path} exists and was not written by this run; refusing to replace it")
+    _WRITTEN_THIS_RUN.add(_key(path))
+
+
+def note_written(path: str) -> None:
+    _WRITTEN_THIS_RUN.add(_key(path))
+
+
+def commit_by_rename(spark: SparkSession, attempt: str, final: str) -> None:
+    """Move a finished attempt folder to its final path (an atomic rename on HDFS and local disks)."""
+    fs, src = _hadoop_path(spark, attempt)
+    _, dst = _hadoop_path(spark, final)
+    parent = dst.getParent()
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {attempt} to {final}")
+    note_written(final)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -4,9 +4,10 @@ A *topic* is written with the Kafka sink when ``fmt="kafka"`` (the connector
 must be on the classpath) or, for file-based deployments and tests, as a
 Parquet folder of ``(topic, key, value)`` rows through the exactly-once file
 sink. Aggregations that update keys over time are written in update mode
-through ``foreachBatch`` into a *changelog*: every micro-batch's changed rows
-go to their own ``batch_id`` partition (overwritten on replay, so a retried
-batch is idempotent), and the current table is the latest row per key.
+through ``foreachBatch`` into an append-only *changelog*: every micro-batch's
+changed rows are appended under their ``batch_id``; a batch replayed after a
+restart appends the same rows again, which the reader ignores, because the
+current table is the latest row per key and replayed rows are identical.
 Nothing is collected to the driver.
 """
 
@@ -53,13 +54,7 @@ def write_batch_changes(path: str, prepare: Callable[[DataFrame], DataFrame] | N
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        (
-            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
 
     return write
 

@@ -18,10 +18,10 @@ def test_land_missing_months_lands_only_uncommitted_months(spark, sf001, scratch
     first = ingest.land_missing_months(spark, src, root, 2021, month=6)
     assert len(first) == 1
     june = first[0]
-    # A month that stopped half-way: files without the commit marker.
+    # A month that stopped half-way: an attempt folder without the commit marker.
     may = ingest.month_file(root, "fhvhv", "fhvhv_tripdata", 2021, 5, "csv.gz")
-    os.makedirs(may)
-    with open(f"{may}/part-00000.csv", "w") as f:
+    os.makedirs(f"{root}/_attempts/stopped/fhvhv_tripdata_2021-05.csv.gz")
+    with open(f"{root}/_attempts/stopped/fhvhv_tripdata_2021-05.csv.gz/part-00000.csv", "w") as f:
         f.write("row_index\n0\n")
     assert not is_committed(spark, may)
     second = ingest.land_missing_months(spark, src, root, 2021, month=0)
