@@ -91,15 +91,13 @@ def stage_taxi_trips(raw: DataFrame, prefix: str, years: Sequence[int] = DEFAULT
     """
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
     raw_cols = raw.columns
-    filtered = raw.where(_year_range(pickup, years)).withColumn("_vendor", whole_number("vendorid")).where(
-        F.col("_vendor").isNotNull()
-    )
-    one = first_per_key(
-        filtered,
-        keys=["_vendor", timestamp_text(pickup).alias("_pickup_text")],
-        order_cols=raw_cols,
-        keep_cols=raw_cols,
+    filtered = (
+        raw.where(_year_range(pickup, years))
+        .withColumn("_vendor", whole_number("vendorid"))
+        .where(F.col("_vendor").isNotNull())
+        .withColumn("_pickup_text", timestamp_text(pickup))
     )
+    one = first_per_key(filtered, keys=["_vendor", "_pickup_text"], order_cols=raw_cols, keep_cols=raw_cols)
     has = set(raw_cols)
     trip_type = to_integer("trip_type") if "trip_type" in has else F.lit(1).cast("long")
     ehail = to_decimal("ehail_fee") if "ehail_fee" in has else F.lit(0).cast(DECIMAL)

@@ -79,6 +79,19 @@ def commit_by_rename(spark: SparkSession, attempt: str, final: str) -> None:
     note_written(final)
 
 
+def input_bytes(df: DataFrame, max_files: int = 10_000) -> int | None:
+    """Total size of the files ``df`` reads, from file metadata; ``None`` if it reads more than ``max_files``."""
+    files = df.inputFiles()
+    if len(files) > max_files:
+        return None
+    spark = df.sparkSession
+    total = 0
+    for f in files:
+        fs, p = _hadoop_path(spark, f)
+        total += int(fs.getFileStatus(p).getLen())
+    return total
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

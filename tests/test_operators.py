@@ -20,6 +20,15 @@ def test_first_per_key_prefers_smallest_row_with_nulls_last(spark):
     assert got == {"k": (5, 2), "j": (None, None)}
 
 
+def test_key_first_path_gives_the_same_rows(spark):
+    rows = [(k % 7, None if k % 5 == 0 else k % 3, k) for k in range(200)] + [(100, 1, 1), (None, 2, 2), (None, 1, 3)]
+    df = spark.createDataFrame(rows, "key long, a long, b long")
+    direct = first_per_key(df, ["key"], ["a", "b"], rare_duplicates=False).collect()
+    key_first = first_per_key(df, ["key"], ["a", "b"], rare_duplicates=True).collect()
+    assert sorted(map(tuple, direct), key=str) == sorted(map(tuple, key_first), key=str)
+    assert len(key_first) == 9
+
+
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(0, 5))), min_size=1, max_size=30), st.integers(1, 5))
 def test_first_per_key_ignores_order_and_partitioning(spark, rows, parts):
