@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def is_small(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:

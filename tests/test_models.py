@@ -115,3 +115,12 @@ def test_booth_takes_smallest_station_name(spark):
     ]
     got = turnstiles.stage_booths(spark.createDataFrame(rows, TURNSTILE_SCHEMA)).collect()
     assert len(got) == 1 and got[0].station_name == "ST_A"
+
+
+def test_staging_sample_run_caps_rows(spark, sf001):
+    full = trips.stg_green_trips_job(spark, sf001)
+    capped = trips.staging_sample_run_job(spark, sf001)
+    n = full.count()
+    assert capped.count() == min(100, n)
+    assert capped.exceptAll(full).count() == 0
+    assert trips.staging_sample_run_job(spark, sf001, test_run=False).count() == n
