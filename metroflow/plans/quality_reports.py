@@ -82,8 +82,10 @@ def turnstile_models(spark: SparkSession, data_dir: str, folder: str) -> dict[st
     stg_station = materialize(turnstiles.stage_stations(readings), f"{folder}/stg_station")
     stg_booth = materialize(turnstiles.stage_booths(readings), f"{folder}/stg_booth")
     stg_turnstile = materialize(turnstiles.stage_readings(readings), f"{folder}/stg_turnstile")
-    dim_booth = materialize(turnstiles.resolve_booths(stg_booth, stg_station), f"{folder}/dim_booth")
-    fact = materialize(turnstiles.reading_facts(stg_turnstile, stg_station, dim_booth), f"{folder}/fact_turnstile")
+    # The dimension and the fact add only broadcast lookups to the stored
+    # staging, with no shuffle, so they are left as views over it.
+    dim_booth = turnstiles.resolve_booths(stg_booth, stg_station)
+    fact = turnstiles.reading_facts(stg_turnstile, stg_station, dim_booth)
     return {
         "stg_station": stg_station,
         "dim_station": stg_station,
