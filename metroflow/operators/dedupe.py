@@ -9,7 +9,7 @@ and the answer does not depend on input order or partitioning.
 
 Most keys are unique, so by default only the rows of repeated keys take that
 path. A first aggregation over the key columns alone (a narrow shuffle,
-combined map-side) finds the repeated keys; that set is checkpointed and,
+combined map-side) finds the repeated keys; that set is stored as Parquet and,
 when its size is under the broadcast bound, rows of unique keys pass straight
 through a map-side broadcast anti-join while rows of repeated keys (a
 broadcast semi-join) are reduced with the ``min`` aggregation. Full-width rows

@@ -104,8 +104,3 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         return []
     names = [s.getPath().getName() for s in fs.listStatus(p)]
     return sorted(n for n in names if not n.startswith(("_", ".")) and n.endswith(suffix))
-
-
-def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in ``spark.checkpoint.dir``."""
-    return df.checkpoint(eager=eager)
