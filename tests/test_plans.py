@@ -40,3 +40,10 @@ def test_top_k_reads_only_needed_columns(spark, sf001):
 def test_trips_on_day_same_through_sql(spark, sf001):
     df = tables.hvfhv_trips(spark, sf001)
     assert hvfhv.trips_on_day(df).first()[0] == hvfhv.trips_on_day_sql(spark, df).first()[0]
+
+
+def test_command_line_registry_names_every_job():
+    from metroflow.jobs import JOBS
+
+    assert len(JOBS) == 70
+    assert all(callable(f) for f in JOBS.values())
