@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metroflow.sources import tables
 from metroflow.streaming import rides
-from metroflow.streaming.sinks import latest_by_key
+from metroflow.streaming.sinks import latest_by_key, start_changelog_sink
 
 
 def _split_messages(spark, data_dir, folder):
@@ -102,3 +102,27 @@ def test_salted_stream_join_equals_plain_interval_join(spark, sf001):
     ).select(F.col("g.offset").alias("green_offset"), F.col("f.offset").alias("fhv_offset"))
     assert got.count() > 0
     assert sorted(map(tuple, got.select("green_offset", "fhv_offset").collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_watermark_discards_rides_that_arrive_too_late(spark, scratch_dir):
+    # Made-up ride messages for the test, in three arrival batches. Spark judges lateness
+    # against the watermark of the batch before, so the late ride comes in the third.
+    def msg(offset, zone, when):
+        value = json.dumps({"pickup_location_id": zone, "pickup_datetime": when}).encode()
+        return (str(zone).encode(), value, "rides_green", 0, offset, dt.datetime(2019, 1, 1, 12), 0)
+
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp_ntz, timestamptype int"
+    first = [msg(1, 5, "2019-01-01 12:10:00"), msg(2, 5, "2019-01-01 12:20:00"), msg(3, 6, "2019-01-01 15:00:00")]
+    second = [msg(4, 6, "2019-01-01 15:10:00")]
+    third = [msg(5, 5, "2019-01-01 08:30:00"), msg(6, 5, "2019-01-01 13:40:00")]
+    inbox = f"{scratch_dir}/inbox"
+    for name, rows in (("a", first), ("b", second), ("c", third)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{inbox}/{name}")
+    stream = rides.ride_stream(spark, f"{inbox}/*", options={"maxFilesPerTrigger": "1"})
+    windows = rides.windowed_pickups_with_watermark(rides.parse_rides(stream))
+    q = start_changelog_sink(windows, f"{scratch_dir}/windows", f"{scratch_dir}/checkpoint")
+    q.awaitTermination()
+    got = {(r.window_start.hour, r.pickup_location_id): r.rides
+           for r in latest_by_key(spark, f"{scratch_dir}/windows", ["window_start", "pickup_location_id"]).collect()}
+    assert got[(12, 5)] == 2 and got[(13, 5)] == 1 and got[(15, 6)] == 2
+    assert (8, 5) not in got
