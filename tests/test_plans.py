@@ -47,3 +47,22 @@ def test_command_line_registry_names_every_job():
 
     assert len(JOBS) == 70
     assert all(callable(f) for f in JOBS.values())
+
+
+def test_clustered_layout_sorts_each_file_by_base(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    path = run_folder(spark, "plan_test") + "/fhv_clustered"
+    stored = fhv.store_partitioned(fhv.typed_fhv_frame(spark, sf001), path, ("affiliated_base_number",))
+    files = spark.read.parquet(path).select(
+        F.input_file_name().alias("f"), F.monotonically_increasing_id().alias("i"), "affiliated_base_number"
+    )
+    w = Window.partitionBy("f").orderBy("i")
+    with_prev = files.withColumn("prev", F.lag("affiliated_base_number").over(w))
+    out_of_order = with_prev.where(
+        F.col("prev").isNotNull()
+        & F.col("affiliated_base_number").isNotNull()
+        & (F.col("affiliated_base_number") < F.col("prev"))
+    )
+    assert stored.count() > 0 and out_of_order.count() == 0
