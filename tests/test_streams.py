@@ -105,7 +105,7 @@ def test_salted_stream_join_equals_plain_interval_join(spark, sf001):
 
 
 def test_watermark_discards_rides_that_arrive_too_late(spark, scratch_dir):
-    # Made-up ride messages for the test, in three arrival batches. Spark judges lateness
+    # Made-up ride messages for the test, in three arrival batches. Spark measures lateness
     # against the watermark of the batch before, so the late ride comes in the third.
     def msg(offset, zone, when):
         value = json.dumps({"pickup_location_id": zone, "pickup_datetime": when}).encode()
