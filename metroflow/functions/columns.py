@@ -35,11 +35,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def key_text(c: str | Column) -> Column:
-    """Text form of a key part: timestamps as ``yyyy-MM-dd HH:mm:ss``, others as cast."""
-    return col(c).cast("string")
-
-
 def timestamp_text(c: str | Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of a timestamp_ntz, independent of the session zone.
 
@@ -115,6 +110,17 @@ def duration(start: str | Column, end: str | Column, unit: str = "seconds") -> C
     return secs / F.lit(divisor)
 
 
+def event_instant(ts: str | Column) -> Column:
+    """A zone-less wall-clock timestamp as an instant (read as UTC), as watermarks require."""
+    return F.timestamp_seconds(epoch_seconds(ts))
+
+
+def wall_clock(instant: str | Column) -> Column:
+    """The UTC wall-clock time of an instant, as timestamp_ntz (inverse of ``event_instant``)."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.unix_seconds(col(instant)).cast("decimal(18,6)"))
+
+
 def day_of(ts: str | Column) -> Column:
     """Calendar date of a zone-less timestamp."""
     return col(ts).cast("date")

@@ -78,3 +78,13 @@ def test_replace_text_is_exact(spark):
     df = spark.createDataFrame([("Boro Zone",), ("boro zone",), ("Yellow Zone",)], "s string")
     got = [r[0] for r in df.select(C.replace_text("s", "Boro Zone", "Green Zone")).collect()]
     assert got == ["Green Zone", "boro zone", "Yellow Zone"]
+
+
+def test_event_instant_round_trips_through_wall_clock(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2019, 3, 10, 2, 30),), (dt.datetime(2021, 6, 1, 23, 59, 59),)], "t timestamp_ntz")
+        got = [r[0] for r in df.select(C.wall_clock(C.event_instant("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [dt.datetime(2019, 3, 10, 2, 30), dt.datetime(2021, 6, 1, 23, 59, 59)]
