@@ -191,16 +191,19 @@ def fhv_bad_pickup_quarantine_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def fhv_partitioned_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store typed for-hire trips with one partition per pickup day; return the stored table."""
     path = run_folder(spark, "fhv_partitioned_table") + "/fhv_trips_partitioned"
     return store_partitioned(typed_fhv_frame(spark, data_dir), path)
 
 
 def fhv_partitioned_clustered_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store typed for-hire trips by pickup day, sorted by affiliated base within each day."""
     path = run_folder(spark, "fhv_partitioned_clustered_table") + "/fhv_trips_partitioned_clustered"
     return store_partitioned(typed_fhv_frame(spark, data_dir), path, ("affiliated_base_number",))
 
 
 def stg_fhv_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged for-hire trips: hashed trip key, fixed card payment, no deduplication."""
     return staged_fhv_frame(spark, data_dir)
 
 
@@ -222,18 +225,22 @@ def store_fact_fhv(staged: DataFrame, path: str) -> DataFrame:
 
 
 def trip_key_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged for-hire trip keys that occur more than once, with how often."""
     return trip_key_duplicates(staged_fhv_frame(spark, data_dir))
 
 
 def fhv_trip_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of typed for-hire trips."""
     return trip_count(typed_fhv_frame(spark, data_dir))
 
 
 def trips_without_locations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed for-hire trips with neither a pickup nor a drop-off location."""
     return trips_without_locations(typed_fhv_frame(spark, data_dir))
 
 
 def distinct_bases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct affiliated bases over the typed trips and over all raw rows."""
     return distinct_bases(tables.fhv_trips(spark, data_dir))
 
 
@@ -253,14 +260,17 @@ def distinct_bases_in_range_job(spark: SparkSession, data_dir: str, lo: dt.date
 
 
 def fhv_monthly_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup month: trips, missing locations, shared rides and distinct bases."""
     return monthly_profile(typed_fhv_frame(spark, data_dir))
 
 
 def shared_ride_share_by_base_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of shared rides per affiliated base among typed for-hire trips."""
     return shared_ride_share(typed_fhv_frame(spark, data_dir))
 
 
 def approx_distinct_bases_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct affiliated bases per pickup month."""
     return approx_bases_by_month(typed_fhv_frame(spark, data_dir))
 
 

@@ -146,40 +146,50 @@ def approx_zone_pairs_by_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def trips_on_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-volume trips picked up on 2021-06-15."""
     return trips_on_day(tables.hvfhv_trips(spark, data_dir))
 
 
 def longest_trip_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five pickup dates with the longest single trip, in hours."""
     return longest_trip_days(tables.hvfhv_trips(spark, data_dir))
 
 
 def top_dispatch_bases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five busiest dispatching bases of high-volume trips."""
     return top_dispatch_bases(tables.hvfhv_trips(spark, data_dir))
 
 
 def top_zone_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five commonest pickup / drop-off zone-name pairs of high-volume trips."""
     return top_zone_pairs(tables.hvfhv_trips(spark, data_dir), tables.zone_lookup(spark, data_dir))
 
 
 def top_pickup_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five pickup zone names with the most high-volume trips."""
     return top_pickup_zones(tables.hvfhv_trips(spark, data_dir), tables.zone_lookup(spark, data_dir))
 
 
 def zone_duration_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone ID: trips, mean and longest duration in minutes, negative durations."""
     return zone_duration_stats(tables.hvfhv_trips(spark, data_dir))
 
 
 def hourly_pickups_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-volume pickups per zone ID and hour of day."""
     return hourly_pickups_by_zone(tables.hvfhv_trips(spark, data_dir))
 
 
 def base_daily_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dispatching base and day: trips, distinct pickup zones and shared rides."""
     return base_daily_activity(tables.hvfhv_trips(spark, data_dir))
 
 
 def approx_duration_percentiles_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone ID: trips and approximate median and 90th-percentile minutes."""
     return approx_duration_percentiles(tables.hvfhv_trips(spark, data_dir))
 
 
 def approx_distinct_zone_pairs_by_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup date: trips and an estimate of distinct pickup/drop-off zone pairs."""
     return approx_zone_pairs_by_day(tables.hvfhv_trips(spark, data_dir))

@@ -262,13 +262,16 @@ def land_missing_months_job(spark: SparkSession, data_dir: str, year: int = 2021
 
 
 def count_missing_passengers_job(spark: SparkSession, data_dir: str, year: int = 2019, months: Sequence[int] = (2, 3)) -> DataFrame:
+    """Per month of February and March 2019: yellow trips and those missing a passenger count."""
     return missing_passenger_counts(tables.yellow_trips(spark, data_dir), "tpep_pickup_datetime", year, months)
 
 
 def feed_freshness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest pickup of each raw trip feed and whether it is fresh, stale or missing."""
     return feed_freshness(spark, data_dir)
 
 
 def load_seeds_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the zone seed (ID as a number) and the booth seed (all text); return the zone seed."""
     folder = run_folder(spark, "load_seeds")
     return store_seeds(spark, tables.zone_lookup(spark, data_dir), tables.booth_stations(spark, data_dir), folder)

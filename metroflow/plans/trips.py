@@ -308,18 +308,22 @@ def tip_rate_by_zone(facts: DataFrame) -> DataFrame:
 
 
 def daily_trip_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi trips and exact total amount per service and pickup day, over the trip facts."""
     return daily_trip_counts(fact_trips_frame(spark, data_dir))
 
 
 def payment_mix_by_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly taxi trips, revenue and tips per payment label and service."""
     return payment_mix_by_month(fact_trips_frame(spark, data_dir))
 
 
 def borough_flow_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi trips and revenue between pickup and drop-off boroughs per service."""
     return borough_flow_matrix(fact_trips_frame(spark, data_dir))
 
 
 def tip_rate_by_zone_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips as a share of fares for card-paid taxi trips per pickup zone name."""
     return tip_rate_by_zone(fact_trips_frame(spark, data_dir))
 
 
@@ -349,6 +353,7 @@ def trip_zone_orphans(green_raw: DataFrame, yellow_raw: DataFrame, zones: DataFr
 
 
 def trip_zone_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw taxi location IDs that match no zone, per service and trip end, with trip counts."""
     return trip_zone_orphans(tables.green_trips(spark, data_dir), tables.yellow_trips(spark, data_dir), tables.zone_lookup(spark, data_dir))
 
 
@@ -363,6 +368,7 @@ def payment_type_violations(green_staged: DataFrame, yellow_staged: DataFrame, a
 
 
 def payment_type_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged taxi payment codes outside 1-6 per service, with row counts."""
     return payment_type_violations(staged_green(spark, data_dir), staged_yellow(spark, data_dir))
 
 
@@ -379,6 +385,7 @@ def monthly_trips_by_service(taxi_facts: DataFrame, fhv_facts: DataFrame) -> Dat
 
 
 def monthly_trips_by_service_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per month for green, yellow and for-hire services, for the trips dashboard."""
     from metroflow.plans.fhv import staged_fhv_frame
 
     return monthly_trips_by_service(fact_trips_frame(spark, data_dir), staged_fhv_frame(spark, data_dir))
