@@ -21,16 +21,26 @@ from pyspark.sql import functions as F
 _LOW_BITS = (1 << 33) - 1
 
 
-def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
-    """Prepend a ``bigint`` column ``name`` numbering the rows 0..n-1."""
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+def _tagged(df: DataFrame) -> DataFrame:
+    mid = F.monotonically_increasing_id()
+    return df.withColumn("_mid", mid).withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    indexed = tagged.join(F.broadcast(offsets), "_part", "inner")
+
+
+def partition_offsets(df: DataFrame) -> DataFrame:
+    """One row per input partition: ``_part``, its row count ``_n`` and the rows before it ``_offset``."""
+    counts = _tagged(df).groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    return counts.select("_part", "_n", F.coalesce(before, F.lit(0)).alias("_offset"))
+
+
+def with_row_index(df: DataFrame, name: str = "row_index", offsets: DataFrame | None = None) -> DataFrame:
+    """Prepend a ``bigint`` column ``name`` numbering the rows 0..n-1.
+
+    ``offsets`` may be a stored result of ``partition_offsets(df)``, so that a
+    caller who also needs the row count reads the input once for both.
+    """
+    offsets = partition_offsets(df) if offsets is None else offsets
+    indexed = _tagged(df).join(F.broadcast(offsets.select("_part", "_offset")), "_part", "inner")
     return indexed.select((F.col("_offset") + F.col("_pos")).alias(name), *df.columns)

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metroflow.functions.columns import month_start_date, parse_datetime, timestamp_text
-from metroflow.operators.indexing import with_row_index
+from metroflow.operators.indexing import partition_offsets, with_row_index
 from metroflow.sources import tables
 from metroflow.sources.files import csv_scan_typed, seed_load
-from metroflow.sources.sinks import append_table, replace_table, rewrite_even_files, write_csv
+from metroflow.sources.sinks import append_table, materialize, replace_table, rewrite_even_files, write_csv
 from metroflow.sources.storage import claim_for_replace, commit_by_rename, is_committed, run_folder
 
 log = logging.getLogger(__name__)
@@ -116,13 +116,16 @@ def land_missing_months(
         if is_committed(spark, path):
             continue
         rows = rows_in_month(source, ts, year, m)
-        if rows.isEmpty():
-            continue
         text = rows.select(
             *[timestamp_text(c).alias(c) if isinstance(rows.schema[c].dataType, (T.TimestampNTZType, T.TimestampType)) else F.col(c) for c in rows.columns]
         )
         attempt = f"{attempts}/{prefix}_{year}-{m:02d}.csv.gz"
-        write_csv(with_row_index(text, "row_index"), attempt, compression="gzip")
+        # One pass counts rows per input partition; the stored counts decide
+        # whether the month is empty and give the row-index offsets.
+        offsets = materialize(partition_offsets(text), f"{attempts}/offsets_{year}-{m:02d}")
+        if (offsets.agg(F.sum("_n")).first()[0] or 0) == 0:
+            continue
+        write_csv(with_row_index(text, "row_index", offsets), attempt, compression="gzip")
         commit_by_rename(spark, attempt, path)
         landed.append(path)
     return landed
