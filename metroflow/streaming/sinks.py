@@ -96,21 +96,11 @@ def start_console_sink(
     df: DataFrame,
     output_mode: str = "append",
     trigger: str | None = "5 seconds",
-    rows: int = 1000,
+    rows: int = 2**31 - 1,
     checkpoint: str | None = None,
 ) -> StreamingQuery:
-    """Print every micro-batch to the console, untruncated (``trigger=None`` drains and stops)."""
+    """Print every micro-batch to the console, whole and untruncated (``trigger=None`` drains and stops)."""
     writer = df.writeStream.outputMode(output_mode).format("console").option("truncate", False).option("numRows", rows)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
-
-
-def print_batch(rows: int = 1000) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` callback printing the batch to the console, untruncated."""
-
-    def show(batch: DataFrame, batch_id: int) -> None:
-        print(f"-------- batch {batch_id} --------")
-        batch.show(rows, truncate=False)
-
-    return show
