@@ -6,10 +6,12 @@ Each job is a function of ``(spark, data_dir)`` over the whole table
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.llm import exact_dedup, quality, simhash
+from metroflow.llm import byte_bpe, exact_dedup, mixing, quality, simhash, token_counts
 from metroflow.sources.tables import read_table
 
 
@@ -17,9 +19,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signals, base check and rule-based quality verdict of every document."""
-    scored = quality.score_quality(documents(spark, data_dir).select("doc_id", "text"))
+    scored = quality.score_quality(documents(spark, data_dir), carry=["doc_id"])
     return scored.select(
         "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "p_good"
     )
@@ -33,3 +40,22 @@ def exact_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document: its SimHash fingerprint and the component of near-duplicates it belongs to."""
     return simhash.near_groups(documents(spark, data_dir)).withColumnRenamed("id", "doc_id")
+
+
+def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: its cell, token weight, sampling probability and whether it is drawn."""
+    mixed = mixing.mix_sources(documents(spark, data_dir), carry=["doc_id", "source", "lang"])
+    return mixed.select("doc.doc_id", "source", "lang", "topic", "n_tokens", "probability", "kept")
+
+
+def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by the byte-level BPE ranks and decode it again: token count and both digests."""
+    ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return byte_bpe.encoded_digests(documents(spark, data_dir), ranks).withColumnRenamed("id", "doc_id")
+
+
+def token_counts_job(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        counts = token_counts.count_tokens(documents(spark, data_dir), file.read())
+    return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -17,11 +17,12 @@ input are carried inside a struct, so their names never clash.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metroflow.llm.tables import stored
+from metroflow.llm.tables import packed, stored
 
 WHITESPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -52,11 +53,10 @@ def _count_of(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
-def text_signals(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Measure each text; returns the struct ``doc`` (all input columns) and one column per signal."""
-    text = F.coalesce(F.col("doc").getField(text_col).cast("string"), F.lit(""))
+def text_signals(rows: DataFrame) -> DataFrame:
+    """Measure each ``text``; returns the struct ``doc`` and one column per signal."""
+    text = F.col("text")
     trimmed = F.btrim(text, F.lit(WHITESPACE))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     split = rows.select(
         "doc",
         F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{WHITESPACE}]+")).alias("words"),
@@ -178,16 +178,18 @@ def estimate_accuracies(votes: DataFrame, rules: list[str]) -> tuple[dict[str, f
     return accuracy, good_share
 
 
-def score_quality(docs: DataFrame, text_col: str = "text", threshold: float = 0.5) -> DataFrame:
+def score_quality(
+    docs: DataFrame, text_col: str = "text", carry: Sequence[str] | None = None, threshold: float = 0.5
+) -> DataFrame:
     """Judge every document.
 
-    Returns the struct ``doc`` (the input row), the signals, each rule's vote,
+    Returns the struct ``doc`` (the ``carry`` columns, by default the whole input row), the signals, each rule's vote,
     ``base_failed`` (under 50 words, or more than half of the words inside
     repeated 3-word windows), ``p_good`` and ``kept`` (base check passed and
     ``p_good`` at least ``threshold``).
     """
     votes = rule_votes()
-    measured = stored(text_signals(docs, text_col).select("*", *[v.alias(r) for r, v in votes.items()]), "quality_signals")
+    measured = stored(text_signals(packed(docs, text_col, carry)).select("*", *[v.alias(r) for r, v in votes.items()]), "quality_signals")
     accuracy, good_share = estimate_accuracies(measured, list(votes))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.withColumns({"base_failed": failed, "p_good": _posterior(accuracy, good_share)}).withColumn(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metroflow.sources.sinks import replace_table
 from metroflow.sources.storage import run_folder
@@ -16,3 +19,13 @@ def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFram
     """
     path = replace_table(df, run_folder(df.sparkSession, name), compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def packed(docs: DataFrame, text_col: str, carry: Sequence[str] | None = None) -> DataFrame:
+    """``doc`` (a struct of the ``carry`` columns, by default all) and ``text`` (NULL as empty).
+
+    Inside the struct, input columns cannot clash with those an operator adds.
+    """
+    columns = docs.columns if carry is None else carry
+    text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit(""))
+    return docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), text.alias("text"))
