@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metroflow.llm.word_exchange import answer_words, block_words, per_document
+from metroflow.llm.word_exchange import AnsweredBlock, answer_words, block_words, per_document
 
 # Pieces are cut by this pattern before merging, and never merge across a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,12 +60,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         import tiktoken
 
         bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        return lambda words: [np.array(bpe.encode_ordinary(w), dtype="<u4").tobytes() for w in words]
+        return lambda words: [np.array(bpe.encode_ordinary(w)) for w in words]
 
-    def finish(positions, lengths, sizes, answers):
-        starts, tokens = np.cumsum(sizes) // 4 - sizes // 4, answers.view("<u4")
-        found = gather(tokens, starts[positions], (sizes // 4)[positions])
-        return [slices(found.view(np.uint8), sums_per_document(sizes[positions], lengths))]
+    def finish(block: AnsweredBlock) -> list[pa.Array]:
+        starts, sizes = np.cumsum(block.sizes) - block.sizes, block.sizes[block.positions]
+        tokens = gather(block.answers.astype("<u4"), starts[block.positions], sizes)
+        return [slices(tokens.view(np.uint8), 4 * sums_per_document(sizes, block.entries))]
 
     blocks = block_words(docs, id_col, text_col)
     return per_document(blocks, answer_words(blocks, encoder), finish, "tokens binary")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from metroflow.llm.byte_bpe import sums_per_document
-from metroflow.llm.word_exchange import answer_words, block_words, per_document
+from metroflow.llm.word_exchange import AnsweredBlock, answer_words, block_words, per_document
 
 
 def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -33,23 +33,11 @@ def count_tokens(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", t
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def pieces(words: list[str]) -> list[bytes]:
-            return [
-                np.array([len(tokenizer.encode(w, add_special_tokens=False)), len(w.encode())], dtype="<u4").tobytes()
-                for w in words
-            ]
-
-        return pieces
-
-    def finish(positions, lengths, sizes, answers):
-        pieces = answers.view("<u4").reshape(-1, 2).astype(np.int64)
-        document = np.repeat(np.arange(len(lengths)), lengths)
-        # Frequencies of a document's words: equal (document, word) pairs come together by their number.
-        pairs, frequency = np.unique(document * max(len(pieces), 1) + positions, return_counts=True)
-        per_document, word = np.divmod(pairs, max(len(pieces), 1))
-        words = np.bincount(per_document, minlength=len(lengths))
-        tokens, size = (sums_per_document(pieces[word, i] * frequency, words) for i in (0, 1))
-        return [pa.array(size), pa.array(tokens)]
-
-    blocks = block_words(docs, id_col, text_col)
+        return lambda words: [np.array([len(tokenizer.encode(w, add_special_tokens=False))]) for w in words]
+
+    def finish(block: AnsweredBlock) -> list[pa.Array]:
+        tokens = sums_per_document(block.answers[block.positions] * block.counts, block.entries)
+        return [pa.array(block.text_sizes), pa.array(tokens)]
+
+    blocks = block_words(docs, id_col, text_col, ordered=False)
     return per_document(blocks, answer_words(blocks, counter), finish, "n_bytes long, n_tokens long")

@@ -20,6 +20,7 @@ halves of the join see the same positions even when tasks run again.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,35 @@ from pyspark.sql import functions as F
 
 from metroflow.llm.tables import stored
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 # Distinct words whose answers a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1 << 19
 
-BLOCK_SCHEMA = "block long, part int, words array<string>, ids array<long>, lengths array<int>, positions binary, size long"
+# Rows with a part list words, the others hold the documents of a block.
+BLOCK_FIELDS = pa.schema(
+    [
+        ("block", pa.int64()), ("part", pa.int32()), ("sizes", pa.binary()), ("words", pa.binary()),
+        ("ids", pa.list_(pa.int64())), ("text_sizes", pa.binary()), ("entries", pa.binary()), ("positions", pa.binary()),
+        ("counts", pa.binary()),
+    ]
+)
+BLOCK_SCHEMA = (
+    "block long, part int, sizes binary, words binary, "
+    "ids array<long>, text_sizes binary, entries binary, positions binary, counts binary"
+)
+
+
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers as compressed bytes; equal bytes of neighbours lie side by side."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def expand(data: bytes) -> np.ndarray:
+    """The numbers that ``squeeze`` was given, as signed 64-bit integers."""
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 4 * n, "zstd", asbytes=True), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel().astype(np.int64)
 
 
 def word_starts(text: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
@@ -66,34 +91,39 @@ def _spread(words: np.ndarray, starts: np.ndarray, parts: int) -> np.ndarray:
     return ((mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(33)).astype(np.int64) % parts
 
 
-def _index_block(ids: pa.Array, texts: pa.Array, block: int, parts: int) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        [("block", pa.int64()), ("part", pa.int32()), ("words", pa.list_(pa.string())), ("ids", pa.list_(pa.int64())),
-         ("lengths", pa.list_(pa.int32())), ("positions", pa.binary()), ("size", pa.int64())]
-    )
+def _index_block(ids: pa.Array, texts: pa.Array, block: int, parts: int, ordered: bool) -> pa.RecordBatch:
     data, starts = text_bytes(texts)
     cuts = word_starts(data, starts[:-1][np.diff(starts) > 0])
     offsets = np.append(cuts, len(data)).astype(np.int32)
-    words = pa.Array.from_buffers(pa.string(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    listed = words.dictionary_encode()
+    listed = pa.Array.from_buffers(
+        pa.binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    ).dictionary_encode()
     distinct, used = listed.dictionary, listed.indices.to_numpy()
-    part = _spread(*(lambda d, s: (d, s[:-1]))(*text_bytes(distinct)), parts)
+    distinct_bytes, distinct_starts = text_bytes(distinct)
+    part = _spread(distinct_bytes, distinct_starts[:-1], parts)
     order = np.argsort(part, kind="stable")
-    place = np.empty(len(order), dtype=np.uint32)
-    place[order] = np.arange(len(order), dtype=np.uint32)
-    present, first = np.unique(part[order], return_index=True)
-    dealt = pa.ListArray.from_arrays(np.append(first, len(order)).astype(np.int32), distinct.take(pa.array(order)))
-    n = len(present)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.full(n, block)), pa.array(present.astype(np.int32)), dealt, *[pa.nulls(n, schema.field(i).type) for i in range(3, 7)]],
-        schema=schema,
+    place = np.empty(len(order), dtype=np.int64)
+    place[order] = np.arange(len(order))
+    rows = []
+    for words in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
+        joined, at = text_bytes(distinct.take(pa.array(words)))
+        packed = pa.compress(joined.tobytes(), "zstd", asbytes=True)
+        rows.append({"block": block, "part": int(part[words[0]]), "sizes": squeeze(np.diff(at)), "words": packed})
+    entries, positions, counts = np.diff(np.searchsorted(cuts, starts)), place[used], None
+    if not ordered:
+        document = np.repeat(np.arange(len(texts)), entries)
+        pairs, frequency = np.unique(document * max(len(distinct), 1) + positions, return_counts=True)
+        document, positions = np.divmod(pairs, max(len(distinct), 1))
+        entries, counts = np.bincount(document, minlength=len(texts)), squeeze(frequency)
+        first = np.diff(document, prepend=-1) > 0
+        positions = np.where(first, positions, np.diff(positions, prepend=0))  # steps from word to word are small
+    rows.append(
+        {
+            "block": block, "ids": ids.to_pylist(), "text_sizes": squeeze(np.diff(starts)),
+            "entries": squeeze(entries), "positions": squeeze(positions), "counts": counts,
+        }
     )
-    lengths = np.diff(np.searchsorted(cuts, starts)).astype(np.int32)
-    positions = place[used]
-    # Equal bytes of neighbouring numbers side by side compress better.
-    planes = np.ascontiguousarray(positions.view(np.uint8).reshape(-1, 4).T)
-    row = [[block], [None], [None], [ids.to_pylist()], [lengths], [pa.compress(planes.tobytes(), "zstd", asbytes=True)], [planes.size]]
-    yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, schema)], schema=schema)
+    return pa.RecordBatch.from_pylist(rows, schema=BLOCK_FIELDS)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,8 +134,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[starts[0] : starts[-1]], starts - starts[0]
 
 
-def block_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Store documents as blocks of word lists and positions (see the module's first step)."""
+def block_words(docs: DataFrame, id_col: str, text_col: str, ordered: bool = True) -> DataFrame:
+    """Store documents as blocks (see the module's first step).
+
+    ``ordered`` keeps the position of every word in turn; otherwise only how
+    often each document has each word.
+    """
     parts = max(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,7 +150,7 @@ def block_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             for start, end in zip(cuts, cuts[1:]):
                 if end > start:
                     part = batch.slice(start, end - start)
-                    yield from _index_block(part["id"], part["text"], block, parts)
+                    yield _index_block(part["id"], part["text"], block, parts, ordered)
                     block += 1
 
     text = docs.select(
@@ -125,62 +159,75 @@ def block_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return stored(text.mapInArrow(index, BLOCK_SCHEMA), "word_blocks", compression="zstd")
 
 
-def answer_words(blocks: DataFrame, make_answer: Callable[[], Callable[[list[str]], list[bytes]]]) -> DataFrame:
+def answer_words(blocks: DataFrame, make_answer: Callable[[], Callable[[list[str]], list[np.ndarray]]]) -> DataFrame:
     """Work out every distinct word once: ``block, part, sizes, answers`` in the order of the block's words.
 
     ``make_answer`` is called in each task and returns a function from words to
-    one byte string each.
+    one array of unsigned 32-bit numbers each.
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, known = make_answer(), {}
         for batch in batches:
-            for i in range(len(batch)):
-                words = batch["words"][i].values.to_pylist()
+            for row in batch.to_pylist():
+                words = _unpack_words(row["sizes"], row["words"])
                 new = [w for w in words if w not in known]
                 if len(known) + len(new) > REMEMBERED_WORDS:
                     known, new = {}, words
-                known.update(zip(new, work(new)))
+                known.update(zip(new, (a.astype("<u4").tobytes() for a in work(new))))
                 answers = list(map(known.__getitem__, words))
+                sizes = np.fromiter(map(len, answers), dtype=np.int64, count=len(answers)) // 4
+                numbers = np.frombuffer(b"".join(answers), dtype="<u4")
+                columns = [[row["block"]], [row["part"]], [squeeze(sizes)], [squeeze(numbers)]]
+                kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["block"].slice(i, 1), batch["part"].slice(i, 1),
-                     pa.array([np.fromiter(map(len, answers), dtype=np.int32, count=len(answers))], pa.list_(pa.int32())),
-                     pa.array([b"".join(answers)], pa.binary())],
-                    ["block", "part", "sizes", "answers"],
+                    [pa.array(c, k) for c, k in zip(columns, kinds)], ["block", "part", "sizes", "answers"]
                 )
 
-    words = blocks.where("part IS NOT NULL").select("block", "part", "words")
+    words = blocks.where("part IS NOT NULL").select("block", "part", "sizes", "words")
     return (
-        words.repartition("part").sortWithinPartitions("part")
-        .mapInArrow(answer, "block long, part int, sizes array<int>, answers binary")
+        words.repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(answer, "block long, part int, sizes binary, answers binary")
     )
 
 
+def _unpack_words(sizes: bytes, words: bytes) -> list[str]:
+    ends = np.concatenate([[0], np.cumsum(expand(sizes))])
+    data = pa.decompress(words, int(ends[-1]), "zstd")
+    return pa.Array.from_buffers(pa.string(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), data]).to_pylist()
+
+
+@dataclass
+class AnsweredBlock:
+    """The documents of a block and the answers to its words."""
+
+    text_sizes: np.ndarray  # bytes per document
+    entries: np.ndarray  # entries of ``positions`` per document
+    positions: np.ndarray  # places of the documents' words in the block's list
+    counts: np.ndarray | None  # how often the document has the word, when order was not kept
+    sizes: np.ndarray  # numbers per answer
+    answers: np.ndarray  # all answers, joined
+
+
 def per_document(
-    blocks: DataFrame,
-    answers: DataFrame,
-    finish: Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], list[pa.Array]],
-    schema: str,
+    blocks: DataFrame, answers: DataFrame, finish: Callable[[AnsweredBlock], list[pa.Array]], schema: str
 ) -> DataFrame:
-    """Bring answers back to their blocks and finish each block's documents.
-
-    ``finish(positions, lengths, sizes, answers)`` gets the word positions of
-    all documents of a block, the words per document, and the block's answers
-    (their sizes and joined bytes); it returns one array per column of
-    ``schema`` after ``id``.
-    """
+    """Bring answers back to their blocks, where ``finish`` makes the columns of ``schema``, one row per document."""
     names = ["id", *[field.split()[0] for field in schema.split(",")]]
 
     def join(documents: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.sort_by("part")
-        sizes = replies["sizes"].combine_chunks()
-        sizes = sizes.flatten().to_numpy() if len(sizes) else np.zeros(0, dtype=np.int32)
-        data = np.frombuffer(b"".join(replies["answers"].to_pylist()), dtype=np.uint8)
+        none = np.zeros(0, dtype=np.int64)
+        sizes, found = (np.concatenate([none, *map(expand, replies[c].to_pylist())]) for c in ("sizes", "answers"))
         row = documents.to_pylist()[0]
-        planes = np.frombuffer(pa.decompress(row["positions"], row["size"], "zstd", asbytes=True), dtype=np.uint8)
-        positions = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
-        columns = finish(positions, np.array(row["lengths"], dtype=np.int64), sizes.astype(np.int64), data)
-        return pa.Table.from_arrays([pa.array(row["ids"], pa.int64()), *columns], names)
-
-    documents = blocks.where("part IS NULL").select("block", "ids", "lengths", "positions", "size")
+        text_sizes, entries, positions = (expand(row[c]) for c in ("text_sizes", "entries", "positions"))
+        counts = None
+        if row["counts"] is not None:
+            counts, walked = expand(row["counts"]), np.concatenate([[0], np.cumsum(positions)])
+            positions = walked[1:] - np.repeat(walked[np.cumsum(entries) - entries], entries)
+        block = AnsweredBlock(text_sizes, entries, positions, counts, sizes, found)
+        return pa.Table.from_arrays([pa.array(row["ids"], pa.int64()), *finish(block)], names)
+
+    documents = blocks.where("part IS NULL").select("block", "ids", "text_sizes", "entries", "positions", "counts")
     return documents.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, f"id long, {schema}")
