@@ -48,14 +48,11 @@ def draw_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with the digest of the text they decode to."""
+    """Token ids of every document, as little-endian unsigned 32-bit integers."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
-        F.col("id").alias("doc_id"),
-        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-        "tokens",
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    encoded = byte_bpe.encode(docs, ranks)
+    n_tokens = (F.octet_length("tokens") / 4).cast("long")
+    return encoded.select(F.col("id").alias("doc_id"), n_tokens.alias("n_tokens"), "tokens")
 
 
 STAGES = [

@@ -12,18 +12,21 @@ gives an empty result; other columns are never read.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metroflow.llm.word_exchange import AnsweredBlock, answer_words, block_words, per_document
 
 # Pieces are cut by this pattern before merging, and never merge across a cut.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Words whose ids are put together at once; bounds a task's memory.
+WORDS_AT_ONCE = 1 << 18
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ids from a rank file: a base64 token and a number per line."""
@@ -38,13 +41,6 @@ def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return data[np.repeat(starts - (ends - sizes), sizes) + np.arange(total)]
 
 
-def slices(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Binary values of the given byte sizes, cut from ``data`` in order."""
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    raw = [pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
-    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *raw]).cast(pa.binary())
-
-
 def sums_per_document(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sum ``values`` over consecutive runs of ``lengths``."""
     total = np.concatenate([[0], np.cumsum(values)])
@@ -52,8 +48,39 @@ def sums_per_document(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - lengths]
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, tokens``: the ids of every document as little-endian unsigned 32-bit integers."""
+def runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges that cover ``sizes``, each summing to about ``limit`` or holding one larger item."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // limit)) + 1
+    bounds = [0, *cuts.tolist(), len(sizes)]
+    return ((a, b) for a, b in zip(bounds, bounds[1:]) if b > a)
+
+
+def token_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All token bytes joined in order of id, where each token starts, and its size."""
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    sizes = np.fromiter(map(len, tokens), dtype=np.int64, count=len(tokens))
+    return np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def decode_ids(ids: np.ndarray, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> bytes:
+    data, starts, sizes = table
+    return gather(data, starts[ids], sizes[ids]).tobytes()
+
+
+def document_ids(block: AnsweredBlock) -> Iterator[np.ndarray]:
+    """The ids of each document of a block in turn."""
+    starts, answers = np.cumsum(block.sizes) - block.sizes, block.answers.astype("<u4")
+    ends = np.cumsum(block.entries)
+    for first, last in runs(block.entries, WORDS_AT_ONCE):
+        words = block.positions[ends[first] - block.entries[first] : ends[last - 1]]
+        sizes = block.sizes[words]
+        ids = gather(answers, starts[words], sizes)
+        yield from np.split(ids, np.cumsum(sums_per_document(sizes, block.entries[first:last]))[:-1])
+
+
+def _exchange(docs: DataFrame, ranks: dict[bytes, int], id_col: str, text_col: str, finish, schema: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encoder():
@@ -62,41 +89,44 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
         return lambda words: [np.array(bpe.encode_ordinary(w)) for w in words]
 
+    blocks = block_words(docs, id_col, text_col)
+    return per_document(blocks, answer_words(blocks, encoder), finish, schema)
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, tokens``: the ids of every document as little-endian unsigned 32-bit integers."""
+
     def finish(block: AnsweredBlock) -> list[pa.Array]:
-        starts, sizes = np.cumsum(block.sizes) - block.sizes, block.sizes[block.positions]
-        tokens = gather(block.answers.astype("<u4"), starts[block.positions], sizes)
-        return [slices(tokens.view(np.uint8), 4 * sums_per_document(sizes, block.entries))]
+        return [pa.array([ids.tobytes() for ids in document_ids(block)], pa.binary())]
 
-    blocks = block_words(docs, id_col, text_col)
-    return per_document(blocks, answer_words(blocks, encoder), finish, "tokens binary")
+    return _exchange(docs, ranks, id_col, text_col, finish, "tokens binary")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes that the ids in ``tokens`` stand for."""
-    table = [b""] * (max(ranks.values(), default=-1) + 1)
-    for token, rank in ranks.items():
-        table[rank] = token
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.fromiter(map(len, shared.value), dtype=np.int64, count=len(shared.value))
-        starts, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(shared.value), dtype=np.uint8)
+        table = token_table(shared.value)
         for batch in batches:
-            found = []
-            for tokens in batch["tokens"]:
-                ids = np.frombuffer(tokens.as_buffer(), dtype="<u4")
-                found.append(gather(data, starts[ids], sizes[ids]).tobytes())
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, "decoded"])
+            for at in range(0, len(batch), 512):
+                part = batch.slice(at, 512)
+                found = [decode_ids(np.frombuffer(t.as_buffer(), dtype="<u4"), table) for t in part["tokens"]]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, pa.binary())], [*part.schema.names, "decoded"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
     return encoded.mapInArrow(look_up, f"{kinds}, decoded binary")
 
 
-def encoded_digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode, decode, and summarise: ``id, n_tokens, ids_sha256, decoded_sha256``."""
-    return decode(encode(docs, ranks, id_col, text_col), ranks).select(
-        "id",
-        (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-        F.sha2("tokens", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+def round_trip_digests(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every document, decode its ids again, and keep only ``id, n_tokens, ids_sha256, decoded_sha256``."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def finish(block: AnsweredBlock) -> list[pa.Array]:
+        table, found = token_table(shared.value), []
+        for ids in document_ids(block):
+            digests = (hashlib.sha256(data).hexdigest() for data in (ids.tobytes(), decode_ids(ids, table)))
+            found.append((len(ids), *digests))
+        return [pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.string(), pa.string()))]
+
+    return _exchange(docs, ranks, id_col, text_col, finish, "n_tokens long, ids_sha256 string, decoded_sha256 string")

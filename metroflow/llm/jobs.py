@@ -51,7 +51,7 @@ def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by the byte-level BPE ranks and decode it again: token count and both digests."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    return byte_bpe.encoded_digests(documents(spark, data_dir), ranks).withColumnRenamed("id", "doc_id")
+    return byte_bpe.round_trip_digests(documents(spark, data_dir), ranks).withColumnRenamed("id", "doc_id")
 
 
 def token_counts_job(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:

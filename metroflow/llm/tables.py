@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,21 @@ def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFram
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_in_buckets(df: DataFrame, name: str, column: str, buckets: int) -> DataFrame:
+    """Like ``stored``, with rows dealt over files by a hash of ``column``.
+
+    A later join or grouping by ``column`` reads the files in place, without a
+    shuffle. Only the files remain; the catalog entry goes as soon as they are bound.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    writer = df.write.option("path", run_folder(spark, name)).option("compression", "zstd")
+    writer.bucketBy(buckets, column).saveAsTable(table)
+    bound = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the table is external: its files stay
+    return bound
+
+
 def packed(docs: DataFrame, text_col: str, carry: Sequence[str] | None = None) -> DataFrame:
     """``doc`` (a struct of the ``carry`` columns, by default all) and ``text`` (NULL as empty).
 

@@ -28,11 +28,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metroflow.llm.tables import stored
+from metroflow.llm.tables import stored_in_buckets
 
 BLOCK_BYTES = 32 << 20
-# Distinct words whose answers a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1 << 19
+# Distinct words of a part whose answers a task remembers before it starts afresh.
+REMEMBERED_WORDS = 1 << 18
 
 # Rows with a part list words, the others hold the documents of a block.
 BLOCK_FIELDS = pa.schema(
@@ -54,11 +54,11 @@ def squeeze(numbers: np.ndarray) -> bytes:
     return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def expand(data: bytes) -> np.ndarray:
-    """The numbers that ``squeeze`` was given, as signed 64-bit integers."""
+def expand(data: bytes, kind: type = np.int64) -> np.ndarray:
+    """The numbers that ``squeeze`` was given."""
     n = int.from_bytes(data[:8], "little")
     planes = np.frombuffer(pa.decompress(data[8:], 4 * n, "zstd", asbytes=True), dtype=np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel().astype(kind, copy=False)
 
 
 def word_starts(text: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
@@ -67,14 +67,15 @@ def word_starts(text: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     A word begins at each text and at each space between two characters that
     are surely not white space.
     """
-    solid = (text > 0x20) | (text < 0x09) | ((text > 0x0D) & (text < 0x20))
+    spaces = np.flatnonzero(text[1:-1] == 0x20) + 1
+    back = [text[np.maximum(spaces - n, 0)] for n in (1, 2, 3)]
+    ahead = text[spaces + 1]
+    blank = lambda byte: (byte == 0x20) | ((byte >= 0x09) & (byte <= 0x0D))
     # Lead bytes under which the other white-space characters of Unicode lie: never cut beside them.
-    after = solid & (text != 0xC2) & ((text < 0xE1) | (text > 0xE3))
-    before = solid.copy()
-    before[1:] &= text[:-1] != 0xC2
-    before[2:] &= (text[:-2] < 0xE1) | (text[:-2] > 0xE3)
+    wide = lambda byte: (byte >= 0xE1) & (byte <= 0xE3)
+    unsure = blank(back[0]) | blank(ahead) | (back[1] == 0xC2) | (ahead == 0xC2) | wide(back[2]) | wide(ahead)
     cut = np.zeros(len(text), dtype=bool)
-    cut[1:-1] = (text[1:-1] == 0x20) & before[:-2] & after[2:]
+    cut[spaces[~unsure]] = True
     cut[text_starts[text_starts < len(text)]] = True
     return np.flatnonzero(cut)
 
@@ -102,8 +103,8 @@ def _index_block(ids: pa.Array, texts: pa.Array, block: int, parts: int, ordered
     distinct_bytes, distinct_starts = text_bytes(distinct)
     part = _spread(distinct_bytes, distinct_starts[:-1], parts)
     order = np.argsort(part, kind="stable")
-    place = np.empty(len(order), dtype=np.int64)
-    place[order] = np.arange(len(order))
+    place = np.empty(len(order), dtype=np.uint32)
+    place[order] = np.arange(len(order), dtype=np.uint32)
     rows = []
     for words in np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []:
         joined, at = text_bytes(distinct.take(pa.array(words)))
@@ -156,7 +157,7 @@ def block_words(docs: DataFrame, id_col: str, text_col: str, ordered: bool = Tru
     text = docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
     )
-    return stored(text.mapInArrow(index, BLOCK_SCHEMA), "word_blocks", compression="zstd")
+    return stored_in_buckets(text.mapInArrow(index, BLOCK_SCHEMA), "word_blocks", "block", parts)
 
 
 def answer_words(blocks: DataFrame, make_answer: Callable[[], Callable[[list[str]], list[np.ndarray]]]) -> DataFrame:
@@ -167,9 +168,11 @@ def answer_words(blocks: DataFrame, make_answer: Callable[[], Callable[[list[str
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        work, known = make_answer(), {}
+        work, known, part = make_answer(), {}, None
         for batch in batches:
             for row in batch.to_pylist():
+                if row["part"] != part:  # no word is in two parts
+                    known, part = {}, row["part"]
                 words = _unpack_words(row["sizes"], row["words"])
                 new = [w for w in words if w not in known]
                 if len(known) + len(new) > REMEMBERED_WORDS:
@@ -221,10 +224,11 @@ def per_document(
         none = np.zeros(0, dtype=np.int64)
         sizes, found = (np.concatenate([none, *map(expand, replies[c].to_pylist())]) for c in ("sizes", "answers"))
         row = documents.to_pylist()[0]
-        text_sizes, entries, positions = (expand(row[c]) for c in ("text_sizes", "entries", "positions"))
+        text_sizes, entries = expand(row["text_sizes"]), expand(row["entries"])
+        positions = expand(row["positions"], np.uint32)
         counts = None
         if row["counts"] is not None:
-            counts, walked = expand(row["counts"]), np.concatenate([[0], np.cumsum(positions)])
+            counts, walked = expand(row["counts"]), np.concatenate([[0], np.cumsum(positions, dtype=np.int64)])
             positions = walked[1:] - np.repeat(walked[np.cumsum(entries) - entries], entries)
         block = AnsweredBlock(text_sizes, entries, positions, counts, sizes, found)
         return pa.Table.from_arrays([pa.array(row["ids"], pa.int64()), *finish(block)], names)
