@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.llm import byte_bpe, exact_dedup, mixing, quality, simhash, token_counts
+from metroflow.llm import byte_bpe, exact_dedup, language, mixing, quality, simhash, token_counts, token_files
 from metroflow.sources.tables import read_table
 
 
@@ -59,3 +59,20 @@ def token_counts_job(spark: SparkSession, data_dir: str, limit: int = 512) -> Da
     with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
         counts = token_counts.count_tokens(documents(spark, data_dir), file.read())
     return counts.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+
+
+def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents' token ids to files in document order, read them back: place, length and checksum."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        segments = token_files.write_token_files(documents(spark, data_dir), file.read())
+    return token_files.read_token_files(segments).withColumnRenamed("id", "doc_id")
+
+
+def language_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language; a quarter of the documents, by a checksum of the id, is held out of training."""
+    held_out = lambda column: F.crc32(F.col(column).cast("string").cast("binary")) % 4 == 2
+    docs = documents(spark, data_dir)
+    model = language.train(docs.where(~held_out("doc_id")))
+    return language.predict(docs, model).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "lang_pred", "score", "ambiguous"
+    )
