@@ -9,6 +9,8 @@ session time zone, so results do not change with ``spark.sql.session.timeZone``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,6 +82,11 @@ def payment_label(code: str | Column) -> Column:
     return expr
 
 
+def datetime_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp constant; going through text keeps the session zone out of it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def parse_datetime(text: str | Column, fmt: str = DATETIME_FORMAT) -> Column:
     """Parse text as a zone-less timestamp; text that does not fit ``fmt`` gives NULL.
 

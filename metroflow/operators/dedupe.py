@@ -6,35 +6,15 @@ last. It is found with an aggregation, ``min`` over a struct of
 combines rows map-side before the shuffle, so a key that holds a third of all
 rows is reduced inside each input task instead of landing whole in one task,
 and the answer does not depend on input order or partitioning.
-
-Most keys are unique, so by default only the rows of repeated keys take that
-path. A first aggregation over the key columns alone (a narrow shuffle,
-combined map-side) finds the repeated keys; that set is stored as Parquet and,
-when its size is under the broadcast bound, rows of unique keys pass straight
-through a map-side broadcast anti-join while rows of repeated keys (a
-broadcast semi-join) are reduced with the ``min`` aggregation. Full-width rows
-are then shuffled only for repeated keys. When the repeated keys are too many
-to broadcast, every row takes the aggregation path. The key-first pass costs
-two extra small jobs, so it is chosen only for inputs of at least
-``KEY_FIRST_MIN_BYTES`` (file sizes read from metadata); smaller inputs take
-the single aggregation directly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metroflow.operators.lookups import BROADCAST_ROW_LIMIT, is_small
-from metroflow.sources.sinks import materialize
-from metroflow.sources.storage import input_bytes, run_folder
-
-# Input size from which only repeated keys are shuffled at full width.
-KEY_FIRST_MIN_BYTES = 1 << 30
-
 
 def _order_struct(order_cols: Sequence[str]) -> Column:
     fields = []
@@ -45,52 +25,23 @@ def _order_struct(order_cols: Sequence[str]) -> Column:
     return F.struct(*fields)
 
 
-def _reduce(df: DataFrame, key_names: list[str], order_cols: list[str], carried: list[str]) -> DataFrame:
-    """Aggregate ``df`` (keys already as named columns) to its first row per key."""
-    if all(c in order_cols for c in carried):
-        # The ordering struct already holds every carried value: ship it once.
-        grouped = df.groupBy(*key_names).agg(F.min(_order_struct(order_cols)).alias("_w"))
-        values = [F.col(f"_w.v{order_cols.index(c)}").alias(c) for c in carried]
-    else:
-        winner = F.min(F.struct(_order_struct(order_cols).alias("o"), F.struct(*carried).alias("row")))
-        grouped = df.groupBy(*key_names).agg(winner.alias("_w"))
-        values = [F.col(f"_w.row.{c}").alias(c) for c in carried]
-    return grouped.select(*key_names, *values)
-
-
 def first_per_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_cols: Sequence[str],
-    keep_cols: Sequence[str] | None = None,
-    rare_duplicates: bool | None = None,
-    row_limit: int = BROADCAST_ROW_LIMIT,
+    df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], keep_cols: Sequence[str] | None = None
 ) -> DataFrame:
     """One row per ``keys``: the row whose ``order_cols`` sort first, NULLs last.
 
     Returns the key columns followed by ``keep_cols`` (default: every column
-    of ``df``) from the chosen row. ``rare_duplicates`` enables the
-    unique-key pass-through described in the module docstring (``None``:
-    decide by input size); the repeated keys are stored under
-    ``spark.checkpoint.dir``.
+    of ``df``) from the chosen row.
     """
     keep_cols = list(keep_cols if keep_cols is not None else df.columns)
     order_cols, key_names = list(order_cols), list(keys)
     carried = [c for c in keep_cols if c not in key_names]
-    if rare_duplicates is None:
-        size = input_bytes(df)
-        rare_duplicates = size is None or size >= KEY_FIRST_MIN_BYTES
-    if not rare_duplicates:
-        return _reduce(df, key_names, order_cols, carried)
-
-    counts = df.groupBy(*key_names).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = materialize(
-        counts.where(F.col("_n") > 1).select(*key_names), run_folder(df.sparkSession, "repeated_keys") + "/keys"
-    )
-    if not is_small(repeated, row_limit):
-        return _reduce(df, key_names, order_cols, carried)
-    dup = F.broadcast(repeated.select(*[F.col(k).alias(f"_dup_{k}") for k in key_names]))
-    match = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_dup_{k}")) for k in key_names])
-    unique_rows = df.join(dup, match, "left_anti").select(*key_names, *carried)
-    repeated_rows = df.join(dup, match, "left_semi")
-    return unique_rows.unionByName(_reduce(repeated_rows, key_names, order_cols, carried))
+    if all(c in order_cols for c in carried):
+        # The ordering struct already holds every carried value: ship it once.
+        grouped = df.groupBy(*key_names).agg(F.min(_order_struct(order_cols)).alias("_w"))
+        values = [F.col(f"_w.v{order_cols.index(c)}").alias(c) for c in carried]
+    else:
+        winner = F.min(F.struct(_order_struct(order_cols).alias("o"), F.struct(*carried).alias("row")))
+        grouped = df.groupBy(*key_names).agg(winner.alias("_w"))
+        values = [F.col(f"_w.row.{c}").alias(c) for c in carried]
+    return grouped.select(*key_names, *values)

@@ -9,8 +9,9 @@ and a broadcast join of that per-partition table adds the offset back. The
 broadcast side has one row per input partition, so its size is bounded by
 the partition count, not by the data.
 
-The input must be deterministic (e.g. a file scan with filters), because it is
-evaluated twice: once for the counts and once for the indexed rows.
+Rows are stored once with their partition and position, and both the counts and
+the indexes come from that stored copy: a second read of the input could split
+its files differently.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metroflow.sources.sinks import materialize
+from metroflow.sources.storage import run_folder
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -28,19 +32,11 @@ def _tagged(df: DataFrame) -> DataFrame:
     )
 
 
-def partition_offsets(df: DataFrame) -> DataFrame:
-    """One row per input partition: ``_part``, its row count ``_n`` and the rows before it ``_offset``."""
-    counts = _tagged(df).groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
+    """Prepend a ``bigint`` column ``name`` numbering the rows 0..n-1; the rows are stored in the shared folder."""
+    rows = materialize(_tagged(df), run_folder(df.sparkSession, "row_index"))
+    counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    return counts.select("_part", "_n", F.coalesce(before, F.lit(0)).alias("_offset"))
-
-
-def with_row_index(df: DataFrame, name: str = "row_index", offsets: DataFrame | None = None) -> DataFrame:
-    """Prepend a ``bigint`` column ``name`` numbering the rows 0..n-1.
-
-    ``offsets`` may be a stored result of ``partition_offsets(df)``, so that a
-    caller who also needs the row count reads the input once for both.
-    """
-    offsets = partition_offsets(df) if offsets is None else offsets
-    indexed = _tagged(df).join(F.broadcast(offsets.select("_part", "_offset")), "_part", "inner")
+    offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))
+    indexed = rows.join(F.broadcast(offsets), "_part", "inner")
     return indexed.select((F.col("_offset") + F.col("_pos")).alias(name), *df.columns)

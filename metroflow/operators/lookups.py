@@ -18,8 +18,8 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def is_small(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``dim`` has at most ``row_limit`` rows (counts at most ``row_limit + 1``)."""
-    return dim.limit(row_limit + 1).count() <= row_limit
+    """True when ``dim`` has at most ``row_limit`` rows (counted in place, without moving rows)."""
+    return dim.count() <= row_limit
 
 
 def checked_broadcast(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

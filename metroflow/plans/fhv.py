@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflow.functions.columns import (
+    datetime_literal,
     day_of,
     month_start_date,
     parse_datetime,
@@ -122,8 +123,8 @@ def bases_in_range(trips: DataFrame, lo: dt.date, hi: dt.date, day_col: str | No
     if day_col:
         cond = F.col(day_col).between(F.lit(lo), F.lit(hi))
     else:
-        start = F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz")
-        end = F.lit(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+        start = datetime_literal(dt.datetime.combine(lo, dt.time()))
+        end = datetime_literal(dt.datetime.combine(hi + dt.timedelta(days=1), dt.time()))
         cond = (F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < end)
     return trips.where(cond).agg(F.count_distinct("affiliated_base_number").alias("bases"))
 

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.functions.columns import day_of, duration, hour_of
+from metroflow.functions.columns import datetime_literal, day_of, duration, hour_of
 from metroflow.operators.lookups import checked_broadcast
 from metroflow.sources import tables
 
@@ -23,8 +23,8 @@ DEFAULT_DAY = dt.date(2021, 6, 15)
 
 def trips_on_day(trips: DataFrame, day: dt.date = DEFAULT_DAY) -> DataFrame:
     """Trips picked up on ``day`` (midnight inclusive to next midnight exclusive)."""
-    start = F.lit(dt.datetime.combine(day, dt.time())).cast("timestamp_ntz")
-    end = F.lit(dt.datetime.combine(day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    start = datetime_literal(dt.datetime.combine(day, dt.time()))
+    end = datetime_literal(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
     return trips.where((F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < end)).agg(
         F.count(F.lit(1)).alias("trips")
     )

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metroflow.functions.columns import month_start_date, parse_datetime, timestamp_text
-from metroflow.operators.indexing import partition_offsets, with_row_index
+from metroflow.functions.columns import datetime_literal, month_start_date, parse_datetime, timestamp_text
+from metroflow.operators.indexing import with_row_index
 from metroflow.sources import tables
 from metroflow.sources.files import csv_scan_typed, seed_load
-from metroflow.sources.sinks import append_table, materialize, replace_table, rewrite_even_files, write_csv
+from metroflow.sources.sinks import append_table, replace_table, rewrite_even_files, write_csv
 from metroflow.sources.storage import claim_for_replace, commit_by_rename, is_committed, run_folder
 
 log = logging.getLogger(__name__)
@@ -51,7 +51,7 @@ def rows_in_month(df: DataFrame, ts: str, year: int, month: int) -> DataFrame:
     """Rows whose ``ts`` falls in the calendar month (a pushed-down half-open range)."""
     start, end = month_range(year, month)
     return df.where(
-        (F.col(ts) >= F.lit(start).cast("timestamp_ntz")) & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
+        (F.col(ts) >= datetime_literal(start)) & (F.col(ts) < datetime_literal(end))
     )
 
 
@@ -120,12 +120,10 @@ def land_missing_months(
             *[timestamp_text(c).alias(c) if isinstance(rows.schema[c].dataType, (T.TimestampNTZType, T.TimestampType)) else F.col(c) for c in rows.columns]
         )
         attempt = f"{attempts}/{prefix}_{year}-{m:02d}.csv.gz"
-        # One pass counts rows per input partition; the stored counts decide
-        # whether the month is empty and give the row-index offsets.
-        offsets = materialize(partition_offsets(text), f"{attempts}/offsets_{year}-{m:02d}")
-        if (offsets.agg(F.sum("_n")).first()[0] or 0) == 0:
+        indexed = with_row_index(text, "row_index")
+        if indexed.isEmpty():
             continue
-        write_csv(with_row_index(text, "row_index", offsets), attempt, compression="gzip")
+        write_csv(indexed, attempt, compression="gzip")
         commit_by_rename(spark, attempt, path)
         landed.append(path)
     return landed
@@ -175,7 +173,7 @@ def missing_passenger_counts(trips: DataFrame, ts: str, year: int, months: Seque
     start, _ = month_range(year, min(months))
     _, end = month_range(year, max(months))
     in_range = trips.where(
-        (F.col(ts) >= F.lit(start).cast("timestamp_ntz")) & (F.col(ts) < F.lit(end).cast("timestamp_ntz"))
+        (F.col(ts) >= datetime_literal(start)) & (F.col(ts) < datetime_literal(end))
     )
     month = month_start_date(ts)
     wanted = [dt.date(year, m, 1) for m in months]
@@ -214,7 +212,7 @@ def feed_freshness(
         pickup = parse_datetime(ts) if isinstance(df.schema[ts].dataType, T.StringType) else F.col(ts)
         one = df.agg(F.max(pickup).alias("latest_pickup")).select(F.lit(feed).alias("feed"), "latest_pickup")
         latest = one if latest is None else latest.unionByName(one)
-    now = F.lit(as_of).cast("timestamp_ntz") if as_of else F.localtimestamp()
+    now = datetime_literal(as_of) if as_of else F.localtimestamp()
     age = F.unix_timestamp(now) - F.unix_timestamp("latest_pickup")
     status = (
         F.when(F.col("latest_pickup").isNull(), F.lit("error"))

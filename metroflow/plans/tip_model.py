@@ -18,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.functions.columns import hour_of
+from metroflow.functions.columns import datetime_literal, hour_of
 from metroflow.plans.trips import fact_trips_frame
 from metroflow.sources.sinks import replace_table
 from metroflow.sources.storage import run_folder
@@ -58,7 +58,7 @@ def train_tip_model(train: DataFrame, seed: int = 42) -> PipelineModel:
 
 
 def split_by_time(features: DataFrame, cutoff: dt.datetime = CUTOFF) -> tuple[DataFrame, DataFrame]:
-    edge = F.lit(cutoff).cast("timestamp_ntz")
+    edge = datetime_literal(cutoff)
     return features.where(F.col("pickup_datetime") < edge), features.where(F.col("pickup_datetime") >= edge)
 
 

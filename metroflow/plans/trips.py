@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflow.functions.columns import (
+    datetime_literal,
     DECIMAL,
     day_of,
     month_start,
@@ -76,8 +77,8 @@ def _year_range(ts: str, years: Sequence[int]):
     lo, hi = min(years), max(years)
     if sorted(years) != list(range(lo, hi + 1)):
         return F.year(day_of(ts)).isin(list(years))
-    return (F.col(ts) >= F.lit(dt.datetime(lo, 1, 1)).cast("timestamp_ntz")) & (
-        F.col(ts) < F.lit(dt.datetime(hi + 1, 1, 1)).cast("timestamp_ntz")
+    return (F.col(ts) >= datetime_literal(dt.datetime(lo, 1, 1))) & (
+        F.col(ts) < datetime_literal(dt.datetime(hi + 1, 1, 1))
     )
 
 

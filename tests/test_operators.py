@@ -20,15 +20,6 @@ def test_first_per_key_prefers_smallest_row_with_nulls_last(spark):
     assert got == {"k": (5, 2), "j": (None, None)}
 
 
-def test_key_first_path_gives_the_same_rows(spark):
-    rows = [(k % 7, None if k % 5 == 0 else k % 3, k) for k in range(200)] + [(100, 1, 1), (None, 2, 2), (None, 1, 3)]
-    df = spark.createDataFrame(rows, "key long, a long, b long")
-    direct = first_per_key(df, ["key"], ["a", "b"], rare_duplicates=False).collect()
-    key_first = first_per_key(df, ["key"], ["a", "b"], rare_duplicates=True).collect()
-    assert sorted(map(tuple, direct), key=str) == sorted(map(tuple, key_first), key=str)
-    assert len(key_first) == 9
-
-
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.integers(0, 5))), min_size=1, max_size=30), st.integers(1, 5))
 def test_first_per_key_ignores_order_and_partitioning(spark, rows, parts):
@@ -46,6 +37,20 @@ def test_row_index_is_contiguous_across_partitions(spark):
     assert sorted(idx) == list(range(1000))
 
 
+def test_row_index_survives_other_file_splits(spark, scratch_dir):
+    path = f"{scratch_dir}/rows"
+    spark.range(0, 5000).repartition(6).write.parquet(path)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    indexed = with_row_index(spark.read.parquet(path), "i")
+    try:
+        spark.conf.set(setting, "4096")
+        rows = indexed.collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.i for r in rows) == sorted(r.id for r in rows) == list(range(5000))
+
+
 def test_counter_deltas_reset_and_first_reading(spark):
     rows = [("d", 1, 100), ("d", 2, 150), ("d", 3, 5), ("d", 4, 25), ("e", 1, 7)]
     df = spark.createDataFrame(rows, "dev string, t long, c long")
