@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.llm import byte_bpe, exact_dedup, language, mixing, quality, simhash, token_counts, token_files
+from metroflow.llm import byte_bpe, exact_dedup, language, mixing, quality, simhash, suffix_dedup, token_counts, token_files
 from metroflow.sources.tables import read_table
 
 
@@ -76,3 +76,9 @@ def language_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.predict(docs, model).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "lang_pred", "score", "ambiguous"
     )
+
+
+def suffix_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every 400-byte passage that occurs elsewhere: bytes and runs removed, digest of the rest."""
+    kept = suffix_dedup.remove_repeats(documents(spark, data_dir))
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
