@@ -6,7 +6,8 @@ are judged on the input.
 
 1. Each text gives up anchors: the places whose 32-byte hash is the smallest in
    some window as long as the wanted string. Equal strings have equal anchors,
-   so only text around an anchor that occurs twice can repeat.
+   and hold at least half their length before or behind it, so only text around
+   an anchor with such a half that occurs twice can repeat.
 2. That text is cut out; copies of a cut combine before they are shuffled. Cuts
    are dealt over shards by anchor, so equal strings meet in one shard.
 3. Each shard sorts its suffixes by Larsson-Sadakane refinement: ranks by the
@@ -32,7 +33,7 @@ from metroflow.llm.tables import stored
 
 LENGTH = 400
 GRAM = 32
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 
 
 def _windows(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -43,20 +44,33 @@ def _windows(values: np.ndarray, size: int, pick) -> np.ndarray:
     return pick(values[: len(values) - (size - width)], values[size - width :]) if size > width else values
 
 
-def find_anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and places of the anchors; every string of ``length`` bytes holds one, found from the string alone."""
+def _join_grams(grams: np.ndarray, step: int) -> np.ndarray:
+    """Hashes of longer strings: each gram with the one ``step`` bytes on."""
+    mixed = (grams[:-step] * np.uint64(0x9E3779B97F4A7C15) + grams[step:]) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def find_anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of half strings beside an anchor, with the anchor's hash and place.
+
+    Every string of ``length`` bytes holds an anchor and one of its halves, both
+    found from the string alone.
+    """
     if len(text) < length:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    mixed, width = np.frombuffer(text, dtype=np.uint8).astype(np.uint64) + np.uint64(1), 1
+        return (np.zeros(0, dtype=np.int64),) * 3
+    grams, width = np.frombuffer(text, dtype=np.uint8).astype(np.uint64) + np.uint64(1), 1
     while width < GRAM:
-        mixed = (mixed[:-width] * np.uint64(0x9E3779B97F4A7C15) + mixed[width:]) * np.uint64(0xD6E8FEB86659FD93)
-        mixed ^= mixed >> np.uint64(32)
-        width *= 2
+        grams, width = _join_grams(grams, width), 2 * width
     size = length - GRAM + 1
-    least = _windows(mixed, size, np.minimum)
-    padded = np.pad(least, size - 1)  # zeros lie under every minimum
-    places = np.flatnonzero(_windows(padded, size, np.maximum) == mixed)
-    return mixed[places].view(np.int64), places
+    padded = np.pad(_windows(grams, size, np.minimum), size - 1)  # zeros lie under every minimum
+    places = np.flatnonzero(_windows(padded, size, np.maximum) == grams)
+    anchors, half = grams[places], length // 2
+    while 2 * width <= half:
+        grams, width = _join_grams(grams, width), 2 * width
+    halves = _join_grams(grams, half - width) if half > width else grams
+    behind, before = places[places < len(halves)], places[places >= half]
+    sides = np.concatenate([halves[behind], ~halves[before - half]])
+    return sides.view(np.int64), np.concatenate([anchors[places < len(halves)], anchors[places >= half]]).view(np.int64), np.concatenate([behind, before])
 
 
 def equal_suffixes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -105,7 +119,7 @@ def repeated_runs(cuts: list[bytes], origins: np.ndarray, copied: np.ndarray, le
     owner = np.repeat(np.arange(len(cuts)), whole)
     inside = np.arange(len(owner)) - np.repeat(np.cumsum(whole) - whole, whole)
     rank = equal_suffixes(np.frombuffer(b"".join(cuts), dtype=np.uint8), length)[begins[owner] + inside]
-    origin = origins[owner] + inside.astype(np.uint64)
+    origin = origins[owner] + inside
     order = np.argsort(rank, kind="stable")
     starts = np.flatnonzero(np.diff(rank[order], prepend=-1))
     apart = np.minimum.reduceat(origin[order], starts) != np.maximum.reduceat(origin[order], starts)
@@ -125,36 +139,38 @@ def _anchors(length: int):
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                hashes, places = zip(*(find_anchors(t.as_py(), length) for t in part["text"]))
+                sides, anchors, places = zip(*(find_anchors(t.as_py(), length) for t in part["text"]))
                 rows = np.repeat(part["row"].to_numpy(), list(map(len, places)))
-                columns = [np.concatenate(hashes), rows, np.concatenate(places)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "row", "place"])
+                columns = [np.concatenate(sides), np.concatenate(anchors), rows, np.concatenate(places)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["side", "anchor", "row", "place"])
 
     return find
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``row, spans``: starts and ends of the bytes to remove, for the rows that have any (columns ``row, text``)."""
-    anchors = stored(texts.mapInArrow(_anchors(length), "anchor long, row long, place long").distinct(), "suffix_anchors")
-    twice = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    spots = anchors.join(twice, "anchor").select("row", "anchor", "place")
-    per_row = spots.groupBy("row").agg(F.collect_list(F.struct("anchor", "place")).alias("spots"))
+    # Where bytes lie in the corpus, as one number: low bits of the row's hash, then the place.
+    origin = lambda place: F.shiftleft("row", 31) + F.col(place)
+    differ = F.min("origin") != F.max("origin")
+    anchors = stored(texts.mapInArrow(_anchors(length), "side long, anchor long, row long, place long"), "suffix_anchors", "zstd")
+    twice = anchors.select("side", origin("place").alias("origin")).groupBy("side").agg(differ.alias("twice")).where("twice")
+    spots = anchors.join(twice, "side").select("row", F.struct("anchor", "place").alias("spot"))
+    per_row = spots.groupBy("row").agg(F.collect_set("spot").alias("spots"))
     spot = F.explode("spots").alias("spot")
     start = F.greatest(F.col("spot.place") - (length - GRAM), F.lit(0)).cast("int")
     cut = F.substring("text", start + 1, (F.col("spot.place") - start + length).cast("int"))
     cuts = texts.join(per_row, "row").select("row", "text", spot).select("row", F.col("spot.anchor").alias("anchor"), start.alias("start"), cut.alias("cut"))
     cuts = stored(cuts.withColumn("cut_key", F.xxhash64("anchor", "cut")), "suffix_cuts", compression="zstd")
-    place = F.struct("row", "start")
-    distinct = cuts.groupBy("anchor", "cut", "cut_key").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    shards = max(1, cuts.select("cut_key").distinct().count() * 2 * length // SHARD_BYTES)
-    dealt = distinct.select(
-        F.pmod("anchor", F.lit(shards)).alias("shard"), "cut", "cut_key", F.col("first.row").alias("row"),
-        F.col("first.start").cast("long").alias("start"), (F.col("first") != F.col("last")).alias("copied"),
+    distinct = (
+        cuts.withColumn("origin", origin("start"))
+        .groupBy("anchor", "cut", "cut_key")
+        .agg(F.min("origin").alias("first"), differ.alias("copied"))
     )
+    shards = max(1, cuts.select("cut_key").distinct().count() * 2 * length // SHARD_BYTES)
+    dealt = distinct.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "cut", "cut_key", "first", "copied")
 
     def search(shard: pa.Table) -> pa.Table:
-        rows, starts = (shard[c].to_numpy().view(np.uint64) for c in ("row", "start"))
-        runs = repeated_runs(shard["cut"].to_pylist(), rows * np.uint64(0x9E3779B97F4A7C15) + starts, shard["copied"].to_numpy(), length)
+        runs = repeated_runs(shard["cut"].to_pylist(), shard["first"].to_numpy(), shard["copied"].to_numpy(), length)
         return pa.table({"cut_key": shard["cut_key"], "runs": pa.array(runs, pa.list_(pa.int64()))})
 
     runs = dealt.groupBy("shard").applyInArrow(search, "cut_key long, runs array<long>").where(F.size("runs") > 0)
