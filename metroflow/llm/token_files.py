@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ BLOCK_IDS = 1024
 FITTING_SHARE = 0.95
 SEGMENT_IDS = 1 << 16
 END_ID = 1
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 3 << 18
 # Western letters with at most one mark after them: the tokenizer treats both parts alone.
 PLAIN_WORD = re.compile(" ?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
@@ -85,6 +86,12 @@ class WordEncoder:
         return self._look_up(word)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python worker, which keeps its words from one task to the next."""
+    return WordEncoder(tokenizer_json)
+
+
 def _document_ids(texts: pa.Array, encoder: WordEncoder) -> Iterator[np.ndarray]:
     data, starts = text_bytes(texts)
     cuts = word_starts(data, starts[:-1][np.diff(starts) > 0])
@@ -119,7 +126,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
     )
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number, doc_ids, documents, size = WordEncoder(shared.value), 0, [], [], 0
+        encoder, number, doc_ids, documents, size = word_encoder(shared.value), 0, [], [], 0
         for batch in batches:
             for doc_id, ids in zip(batch["id"].to_pylist(), _document_ids(batch["text"], encoder)):
                 doc_ids.append(doc_id)
