@@ -4,12 +4,13 @@ A byte goes when a string of ``length`` bytes that covers it also starts
 somewhere else, in the same document or another. Overlaps count, and strings
 are judged on the input.
 
-1. Each text gives up anchors: the places whose 32-byte hash is the smallest in
-   some window as long as the wanted string. Equal strings have equal anchors,
-   and hold at least half their length before or behind it, so only text around
-   an anchor with such a half that occurs twice can repeat.
-2. That text is cut out; copies of a cut combine before they are shuffled. Cuts
-   are dealt over shards by anchor, so equal strings meet in one shard.
+1. Every string of the wanted length belongs to one anchor, the 32-byte gram
+   with the smallest hash in it. Neighbouring strings of one anchor make a
+   piece, and share a core of at least three quarters of the length. Equal
+   strings lie in pieces of equal core, so a piece whose core occurs once has no
+   repeats and goes no further.
+2. Pieces of equal bytes are combined, and the text of one of them is cut out.
+   Texts are dealt over shards by core, so equal strings meet in one shard.
 3. Each shard sorts its suffixes by Larsson-Sadakane refinement: ranks by the
    first eight bytes, doubled by joining two ranks, and only among suffixes not
    yet told apart. It stops at the wanted length, where suffixes of equal rank
@@ -34,43 +35,45 @@ from metroflow.llm.tables import stored
 LENGTH = 400
 GRAM = 32
 SHARD_BYTES = 1 << 20
+# Strings looked at together; longer texts are taken in turns of this many.
+STRINGS_AT_ONCE = 1 << 20
+PIECES_AT_ONCE = 1 << 16
+PLACE_BITS = 31
 
 
-def _windows(values: np.ndarray, size: int, pick) -> np.ndarray:
-    """``pick`` (minimum or maximum) over every run of ``size`` values, by doubling."""
+def _least(values: np.ndarray, size: int) -> np.ndarray:
+    """The minimum of every run of ``size`` values, by doubling."""
     width = 1
     while 2 * width <= size:
-        values, width = pick(values[:-width], values[width:]), 2 * width
-    return pick(values[: len(values) - (size - width)], values[size - width :]) if size > width else values
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return np.minimum(values[: len(values) - (size - width)], values[size - width :]) if size > width else values
 
 
-def _join_grams(grams: np.ndarray, step: int) -> np.ndarray:
-    """Hashes of longer strings: each gram with the one ``step`` bytes on."""
-    mixed = (grams[:-step] * np.uint64(0x9E3779B97F4A7C15) + grams[step:]) * np.uint64(0xD6E8FEB86659FD93)
+def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    mixed = (left * np.uint64(0x9E3779B97F4A7C15) + right) * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def find_anchors(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of half strings beside an anchor, with the anchor's hash and place.
-
-    Every string of ``length`` bytes holds an anchor and one of its halves, both
-    found from the string alone.
-    """
+def find_pieces(text: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of the core, hash of all bytes, first string and number of strings of every piece of ``text``."""
     if len(text) < length:
-        return (np.zeros(0, dtype=np.int64),) * 3
-    grams, width = np.frombuffer(text, dtype=np.uint8).astype(np.uint64) + np.uint64(1), 1
-    while width < GRAM:
-        grams, width = _join_grams(grams, width), 2 * width
-    size = length - GRAM + 1
-    padded = np.pad(_windows(grams, size, np.minimum), size - 1)  # zeros lie under every minimum
-    places = np.flatnonzero(_windows(padded, size, np.maximum) == grams)
-    anchors, half = grams[places], length // 2
-    while 2 * width <= half:
-        grams, width = _join_grams(grams, width), 2 * width
-    halves = _join_grams(grams, half - width) if half > width else grams
-    behind, before = places[places < len(halves)], places[places >= half]
-    sides = np.concatenate([halves[behind], ~halves[before - half]])
-    return sides.view(np.int64), np.concatenate([anchors[places < len(halves)], anchors[places >= half]]).view(np.int64), np.concatenate([behind, before])
+        return (np.zeros(0, dtype=np.int64),) * 4
+    strings = length // 4
+    core = length - strings + 1
+    grams, width, anchors = np.frombuffer(text, dtype=np.uint8).astype(np.uint64) + np.uint64(1), 1, None
+    while 2 * width <= core:
+        grams, width = _mix(grams[:-width], grams[width:]), 2 * width
+        if width == GRAM:  # the place in the low bits: of equal grams the first one is the anchor
+            low = np.uint64((1 << PLACE_BITS) - 1)
+            anchors = _least((grams & ~low) | np.arange(len(grams), dtype=np.uint64), length - GRAM + 1) & low
+    anchors = anchors.astype(np.int64)
+    slot = (anchors - np.arange(len(anchors))) // strings
+    first = np.flatnonzero((np.diff(anchors, prepend=-1) != 0) | (np.diff(slot, prepend=-1) != 0))
+    count, slot = np.diff(first, append=len(anchors)), slot[first]
+    begin = anchors[first] - slot * strings
+    key = _mix(_mix(grams[begin], grams[begin + core - width]), slot.astype(np.uint64))
+    whole = _mix(_mix(_mix(grams[first], key), grams[first + count - 1 + length - width]), count.astype(np.uint64))
+    return key.view(np.int64), whole.view(np.int64), first, count
 
 
 def equal_suffixes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
@@ -83,7 +86,7 @@ def equal_suffixes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
     key = np.zeros(n, dtype=np.uint64)
     for i in range(8):
         key = (key << np.uint64(8)) | padded[i : i + n]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     fresh = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]) != 0)
     rank = np.empty(n, dtype=np.int64)
     rank[order] = np.repeat(fresh, np.diff(fresh, append=n)) + 1
@@ -94,7 +97,7 @@ def equal_suffixes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
         ahead = open_places + step
         second = np.where(ahead < n, rank[np.minimum(ahead, n - 1)], 0)
         key = rank[open_places] * (n + 1) + second
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         open_places, key = open_places[order], key[order]
         old = rank[open_places]
         group = np.flatnonzero(np.diff(old, prepend=-1))
@@ -120,7 +123,7 @@ def repeated_runs(cuts: list[bytes], origins: np.ndarray, copied: np.ndarray, le
     inside = np.arange(len(owner)) - np.repeat(np.cumsum(whole) - whole, whole)
     rank = equal_suffixes(np.frombuffer(b"".join(cuts), dtype=np.uint8), length)[begins[owner] + inside]
     origin = origins[owner] + inside
-    order = np.argsort(rank, kind="stable")
+    order = np.argsort(rank)
     starts = np.flatnonzero(np.diff(rank[order], prepend=-1))
     apart = np.minimum.reduceat(origin[order], starts) != np.maximum.reduceat(origin[order], starts)
     apart |= np.logical_or.reduceat(copied[owner][order], starts)
@@ -134,15 +137,23 @@ def repeated_runs(cuts: list[bytes], origins: np.ndarray, copied: np.ndarray, le
     return found
 
 
-def _anchors(length: int):
+def _pieces(length: int):
+    names = ["key", "whole", "start", "strings", "row"]
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                sides, anchors, places = zip(*(find_anchors(t.as_py(), length) for t in part["text"]))
-                rows = np.repeat(part["row"].to_numpy(), list(map(len, places)))
-                columns = [np.concatenate(sides), np.concatenate(anchors), rows, np.concatenate(places)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["side", "anchor", "row", "place"])
+            found, size = [], 0
+            for row, text in zip(batch["row"].to_pylist(), batch["text"]):
+                data = memoryview(text.as_buffer())
+                for at in range(0, len(data) - length + 1, STRINGS_AT_ONCE):
+                    key, whole, first, count = find_pieces(data[at : at + STRINGS_AT_ONCE + length - 1], length)
+                    found.append((key, whole, first + at, count, np.full(len(key), row)))
+                    size += len(key)
+                    if size >= PIECES_AT_ONCE:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
+                        found, size = [], 0
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
 
     return find
 
@@ -150,36 +161,40 @@ def _anchors(length: int):
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``row, spans``: starts and ends of the bytes to remove, for the rows that have any (columns ``row, text``)."""
     # Where bytes lie in the corpus, as one number: low bits of the row's hash, then the place.
-    origin = lambda place: F.shiftleft("row", 31) + F.col(place)
+    origin = F.shiftleft("row", PLACE_BITS) + F.col("start")
     differ = F.min("origin") != F.max("origin")
-    anchors = stored(texts.mapInArrow(_anchors(length), "side long, anchor long, row long, place long"), "suffix_anchors", "zstd")
-    twice = anchors.select("side", origin("place").alias("origin")).groupBy("side").agg(differ.alias("twice")).where("twice")
-    spots = anchors.join(twice, "side").select("row", F.struct("anchor", "place").alias("spot"))
-    per_row = spots.groupBy("row").agg(F.collect_set("spot").alias("spots"))
-    spot = F.explode("spots").alias("spot")
-    start = F.greatest(F.col("spot.place") - (length - GRAM), F.lit(0)).cast("int")
-    cut = F.substring("text", start + 1, (F.col("spot.place") - start + length).cast("int"))
-    cuts = texts.join(per_row, "row").select("row", "text", spot).select("row", F.col("spot.anchor").alias("anchor"), start.alias("start"), cut.alias("cut"))
-    cuts = stored(cuts.withColumn("cut_key", F.xxhash64("anchor", "cut")), "suffix_cuts", compression="zstd")
-    distinct = (
-        cuts.withColumn("origin", origin("start"))
-        .groupBy("anchor", "cut", "cut_key")
-        .agg(F.min("origin").alias("first"), differ.alias("copied"))
+    found = texts.mapInArrow(_pieces(length), "key long, whole long, start long, strings long, row long")
+    pieces = stored(found.withColumn("origin", origin), "suffix_pieces", "zstd")
+    twice = pieces.groupBy("key").agg(differ.alias("twice")).where("twice").select("key")
+    pieces = stored(pieces.join(twice, "key"), "suffix_repeated_pieces", "zstd")
+    distinct = pieces.groupBy("key", "whole").agg(
+        F.min(F.struct("origin", "row", "start", "strings")).alias("one"), differ.alias("copied")
+    )
+    per_row = distinct.groupBy(F.col("one.row").alias("row")).agg(
+        F.collect_list(F.struct("key", "whole", "copied", "one.origin", "one.start", "one.strings")).alias("found")
     )
-    shards = max(1, cuts.select("cut_key").distinct().count() * 2 * length // SHARD_BYTES)
-    dealt = distinct.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "cut", "cut_key", "first", "copied")
+    cuts = texts.join(per_row, "row").select("text", F.explode("found").alias("piece")).select(
+        "piece.key", "piece.whole", "piece.copied", "piece.origin",
+        F.substring("text", F.col("piece.start").cast("int") + 1, (F.col("piece.strings") + length - 1).cast("int")).alias("cut"),
+    )
+    cuts = stored(cuts, "suffix_cuts", "zstd")
+    shards = cuts.count() * length // SHARD_BYTES + 1
 
     def search(shard: pa.Table) -> pa.Table:
-        runs = repeated_runs(shard["cut"].to_pylist(), shard["first"].to_numpy(), shard["copied"].to_numpy(), length)
-        return pa.table({"cut_key": shard["cut_key"], "runs": pa.array(runs, pa.list_(pa.int64()))})
+        runs = repeated_runs(shard["cut"].to_pylist(), shard["origin"].to_numpy(), shard["copied"].to_numpy(), length)
+        return pa.table({"key": shard["key"], "whole": shard["whole"], "runs": pa.array(runs, pa.list_(pa.int64()))})
 
-    runs = dealt.groupBy("shard").applyInArrow(search, "cut_key long, runs array<long>").where(F.size("runs") > 0)
-    placed = cuts.select("row", "start", "cut_key").join(runs, "cut_key")
+    dealt = cuts.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
+    runs = dealt.applyInArrow(search, "key long, whole long, runs array<long>").where(F.size("runs") > 0)
+    placed = pieces.select("row", "start", "key", "whole").join(runs, ["key", "whole"])
     return placed.groupBy("row").agg(F.flatten(F.collect_list(F.transform("runs", lambda x: x + F.col("start")))).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, n_bytes, n_removed, n_spans, kept`` (the bytes that remain) of every document."""
+    """``id, n_bytes, n_removed, n_spans, kept`` (the bytes that remain) of every document.
+
+    ``length`` must be at least 64.
+    """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(id_col), text).alias("row"), text.cast("binary").alias("text"))
 
