@@ -165,7 +165,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     differ = F.min("origin") != F.max("origin")
     found = texts.mapInArrow(_pieces(length), "key long, whole long, start long, strings long, row long")
     pieces = stored(found.withColumn("origin", origin), "suffix_pieces", "zstd")
-    twice = pieces.groupBy("key").agg(differ.alias("twice")).where("twice").select("key")
+    # Stored, so that Spark can split a core that fills a large part of the join.
+    twice = stored(pieces.groupBy("key").agg(differ.alias("twice")).where("twice").select("key"), "suffix_repeated_cores")
     pieces = stored(pieces.join(twice, "key"), "suffix_repeated_pieces", "zstd")
     distinct = pieces.groupBy("key", "whole").agg(
         F.min(F.struct("origin", "row", "start", "strings")).alias("one"), differ.alias("copied")
