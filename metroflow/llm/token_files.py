@@ -1,13 +1,14 @@
 """Token ids as compact files in document order.
 
-Ids are cut into blocks of ``BLOCK_IDS`` and stored by patched frame of
+The ids of a document are cut into blocks of ``BLOCK_IDS`` and stored by patched frame of
 reference: the block's minimum is subtracted, the rest is packed at the bit
 width that fits ``FITTING_SHARE`` of the ids, and the few larger ones go to an
 exception list. Rows of the stored files are segments of whole documents with
 an index of where each block starts, so any segment can be read alone.
 
-Documents are range-partitioned by id before encoding; the shards and the
-segments within them follow ascending ids.
+Every distinct word is encoded once (see ``word_exchange``). Documents are
+packed where their ids come together, and only then range-partitioned by id, so
+text is never moved; the shards and the segments within them follow ascending ids.
 
 Defined results for odd rows: a NULL or empty text holds only the end id;
 repeated rows and repeated ids are written one by one; NULL ids come first; an
@@ -16,10 +17,8 @@ empty table gives empty files; other columns are never read.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +26,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metroflow.llm.byte_bpe import document_ids
 from metroflow.llm.tables import stored
-from metroflow.llm.word_exchange import text_bytes, word_starts
+from metroflow.llm.word_exchange import AnsweredBlock, answer_words, block_words, per_document
 
 BLOCK_IDS = 1024
 FITTING_SHARE = 0.95
 SEGMENT_IDS = 1 << 16
 END_ID = 1
-REMEMBERED_WORDS = 3 << 18
-# Western letters with at most one mark after them: the tokenizer treats both parts alone.
-PLAIN_WORD = re.compile(" ?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -62,46 +59,33 @@ def unpack_block(data: bytes) -> np.ndarray:
     return ids + np.uint32(least)
 
 
-class WordEncoder:
-    """Encodes words with a tokenizer that never merges across white space, remembering the recent ones."""
+def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, n_ids, sizes, blocks``: the packed ids of every document, with its end id, and the size of each block.
 
-    def __init__(self, tokenizer_json: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-
-    def _look_up(self, text: str) -> list[int]:
-        if text not in self.known:
-            if len(self.known) >= REMEMBERED_WORDS:
-                self.known = {}
-            self.known[text] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return self.known[text]
-
-    def encode(self, word: str) -> bytes:
-        if plain := PLAIN_WORD.fullmatch(word):
-            letters, mark = plain.groups()
-            return self._look_up(letters.lower()) + (self._look_up(mark) if mark else b"")
-        return self._look_up(word)
+    The tokenizer must split at white space.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
+    def encoder():
+        from tokenizers import Tokenizer
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of this Python worker, which keeps its words from one task to the next."""
-    return WordEncoder(tokenizer_json)
+        tokenizer = Tokenizer.from_str(shared.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return lambda words: [np.array(tokenizer.encode(w, add_special_tokens=False).ids, dtype="<u4") for w in words]
 
+    def finish(block: AnsweredBlock) -> list[pa.Array]:
+        lengths, sizes, packed = [], [], []
+        for ids in document_ids(block):
+            ids = np.append(ids, np.uint32(END_ID))
+            blocks = [pack_block(ids[at : at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
+            lengths.append(len(ids))
+            sizes.append(list(map(len, blocks)))
+            packed.append(b"".join(blocks))
+        return [pa.array(lengths, pa.int64()), pa.array(sizes, pa.list_(pa.int64())), pa.array(packed, pa.binary())]
 
-def _document_ids(texts: pa.Array, encoder: WordEncoder) -> Iterator[np.ndarray]:
-    data, starts = text_bytes(texts)
-    cuts = word_starts(data, starts[:-1][np.diff(starts) > 0])
-    offsets = np.append(cuts, len(data)).astype(np.int32)
-    words = pa.Array.from_buffers(pa.string(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
-    answers = list(map(encoder.encode, words.dictionary.to_pylist()))
-    used, ends = words.indices.to_pylist(), np.searchsorted(cuts, starts).tolist()
-    for first, last in zip(ends, ends[1:]):
-        ids = b"".join(map(answers.__getitem__, used[first:last]))
-        yield np.append(np.frombuffer(ids, dtype="<u4"), np.uint32(END_ID))
+    words = block_words(docs, id_col, text_col)
+    return per_document(words, answer_words(words, encoder), finish, "n_ids long, sizes array<long>, blocks binary")
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,42 +93,36 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
 
     Columns: ``shard, segment, n_ids, doc_ids, lengths, block_starts, blocks``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-
-    def segment_row(number: int, doc_ids: list, documents: list[np.ndarray]) -> dict:
-        ids = np.concatenate(documents)
-        blocks = [pack_block(ids[at : at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
-        starts = np.cumsum([0, *map(len, blocks)])[:-1]
-        return {
-            "shard": TaskContext.get().partitionId(), "segment": number, "n_ids": len(ids), "doc_ids": doc_ids,
-            "lengths": list(map(len, documents)), "block_starts": starts.tolist(), "blocks": b"".join(blocks),
-        }
-
     fields = pa.schema(
         [("shard", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
          ("lengths", pa.list_(pa.int64())), ("block_starts", pa.list_(pa.int64())), ("blocks", pa.binary())]
     )
 
+    def segment(number: int, documents: list[dict]) -> pa.RecordBatch:
+        lengths = [d["n_ids"] for d in documents]
+        starts = np.cumsum([0, *(size for d in documents for size in d["sizes"])])[:-1]
+        row = {
+            "shard": TaskContext.get().partitionId(), "segment": number, "n_ids": sum(lengths), "lengths": lengths,
+            "doc_ids": [d["id"] for d in documents], "block_starts": starts.tolist(), "blocks": b"".join(d["blocks"] for d in documents),
+        }
+        return pa.RecordBatch.from_pylist([row], schema=fields)
+
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number, doc_ids, documents, size = word_encoder(shared.value), 0, [], [], 0
+        number, documents, size = 0, [], 0
         for batch in batches:
-            for doc_id, ids in zip(batch["id"].to_pylist(), _document_ids(batch["text"], encoder)):
-                doc_ids.append(doc_id)
-                documents.append(ids)
-                size += len(ids)
+            for document in (row for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist()):
+                documents.append(document)
+                size += document["n_ids"]
                 if size >= SEGMENT_IDS:
-                    yield pa.RecordBatch.from_pylist([segment_row(number, doc_ids, documents)], schema=fields)
-                    number, doc_ids, documents, size = number + 1, [], [], 0
+                    yield segment(number, documents)
+                    number, documents, size = number + 1, [], 0
         if documents:
-            yield pa.RecordBatch.from_pylist([segment_row(number, doc_ids, documents)], schema=fields)
+            yield segment(number, documents)
 
-    text = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")
-    )
+    packed = stored(pack_documents(docs, tokenizer_json, id_col, text_col), "packed_documents", compression="zstd")
     schema = "shard int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, block_starts array<long>, blocks binary"
-    return stored(
-        text.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(segments, schema), "token_files", compression="zstd"
-    )
+    ordered = packed.repartitionByRange("id").sortWithinPartitions("id")
+    return stored(ordered.mapInArrow(segments, schema), "token_files", compression="zstd")
 
 
 def read_token_files(segments: DataFrame) -> DataFrame:
