@@ -1,14 +1,14 @@
 """Token ids as compact files in document order.
 
-The ids of a document are cut into blocks of ``BLOCK_IDS`` and stored by patched frame of
+Ids are cut into blocks of ``BLOCK_IDS`` and stored by patched frame of
 reference: the block's minimum is subtracted, the rest is packed at the bit
 width that fits ``FITTING_SHARE`` of the ids, and the few larger ones go to an
 exception list. Rows of the stored files are segments of whole documents with
 an index of where each block starts, so any segment can be read alone.
 
-Every distinct word is encoded once (see ``word_exchange``). Documents are
-packed where their ids come together, and only then range-partitioned by id, so
-text is never moved; the shards and the segments within them follow ascending ids.
+Documents are range-partitioned by id and taken in blocks of bounded size, and
+every distinct word is encoded once (see ``word_exchange``). Each block becomes
+a shard; the shards and the segments within them follow ascending ids.
 
 Defined results for odd rows: a NULL or empty text holds only the end id;
 repeated rows and repeated ids are written one by one; NULL ids come first; an
@@ -17,23 +17,25 @@ empty table gives empty files; other columns are never read.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metroflow.llm.byte_bpe import document_ids
+from metroflow.llm.byte_bpe import document_ids, runs
 from metroflow.llm.tables import stored
-from metroflow.llm.word_exchange import AnsweredBlock, answer_words, block_words, per_document
+from metroflow.llm.word_exchange import AnsweredBlock, answer_words, block_words, per_block
+from metroflow.operators.lookups import checked_broadcast
 
 BLOCK_IDS = 1024
 FITTING_SHARE = 0.95
 SEGMENT_IDS = 1 << 16
 END_ID = 1
+WORDS_AT_ONCE = 1 << 12
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -59,70 +61,53 @@ def unpack_block(data: bytes) -> np.ndarray:
     return ids + np.uint32(least)
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, n_ids, sizes, blocks``: the packed ids of every document, with its end id, and the size of each block.
+def write_token_files(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode and store all documents; returns the stored segments.
 
-    The tokenizer must split at white space.
+    Columns: ``shard, ids_before`` (in the shard), ``n_ids, doc_ids, lengths,
+    block_starts, blocks``. The tokenizer must split at white space.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encoder():
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda words: [np.array(tokenizer.encode(w, add_special_tokens=False).ids, dtype="<u4") for w in words]
-
-    def finish(block: AnsweredBlock) -> list[pa.Array]:
-        lengths, sizes, packed = [], [], []
-        for ids in document_ids(block):
-            ids = np.append(ids, np.uint32(END_ID))
-            blocks = [pack_block(ids[at : at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
-            lengths.append(len(ids))
-            sizes.append(list(map(len, blocks)))
-            packed.append(b"".join(blocks))
-        return [pa.array(lengths, pa.int64()), pa.array(sizes, pa.list_(pa.int64())), pa.array(packed, pa.binary())]
-
-    words = block_words(docs, id_col, text_col)
-    return per_document(words, answer_words(words, encoder), finish, "n_ids long, sizes array<long>, blocks binary")
 
+        def encode(words: list[str]) -> list[np.ndarray]:
+            batches = (words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE))
+            return [np.array(e.ids, dtype="<u4") for b in batches for e in tokenizer.encode_batch_fast(b, add_special_tokens=False)]
 
-def write_token_files(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode and store all documents; returns the stored segments.
+        return encode
 
-    Columns: ``shard, segment, n_ids, doc_ids, lengths, block_starts, blocks``.
-    """
     fields = pa.schema(
-        [("shard", pa.int32()), ("segment", pa.int32()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+        [("shard", pa.int64()), ("ids_before", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
          ("lengths", pa.list_(pa.int64())), ("block_starts", pa.list_(pa.int64())), ("blocks", pa.binary())]
     )
 
-    def segment(number: int, documents: list[dict]) -> pa.RecordBatch:
-        lengths = [d["n_ids"] for d in documents]
-        starts = np.cumsum([0, *(size for d in documents for size in d["sizes"])])[:-1]
-        row = {
-            "shard": TaskContext.get().partitionId(), "segment": number, "n_ids": sum(lengths), "lengths": lengths,
-            "doc_ids": [d["id"] for d in documents], "block_starts": starts.tolist(), "blocks": b"".join(d["blocks"] for d in documents),
-        }
-        return pa.RecordBatch.from_pylist([row], schema=fields)
-
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, documents, size = 0, [], 0
-        for batch in batches:
-            for document in (row for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist()):
-                documents.append(document)
-                size += document["n_ids"]
-                if size >= SEGMENT_IDS:
-                    yield segment(number, documents)
-                    number, documents, size = number + 1, [], 0
-        if documents:
-            yield segment(number, documents)
-
-    packed = stored(pack_documents(docs, tokenizer_json, id_col, text_col), "packed_documents", compression="zstd")
-    schema = "shard int, segment int, n_ids long, doc_ids array<long>, lengths array<long>, block_starts array<long>, blocks binary"
-    ordered = packed.repartitionByRange("id").sortWithinPartitions("id")
-    return stored(ordered.mapInArrow(segments, schema), "token_files", compression="zstd")
+    def segments(shard: int, doc_ids: list, answered: AnsweredBlock) -> pa.Table:
+        documents = [np.append(ids, np.uint32(END_ID)) for ids in document_ids(answered)]
+        rows, before = [], 0
+        for first, last in runs(np.array(list(map(len, documents))), SEGMENT_IDS):
+            ids = np.concatenate(documents[first:last])
+            blocks = [pack_block(ids[at : at + BLOCK_IDS]) for at in range(0, len(ids), BLOCK_IDS)]
+            rows.append(
+                {
+                    "shard": shard, "ids_before": before, "n_ids": len(ids), "doc_ids": doc_ids[first:last],
+                    "lengths": list(map(len, documents[first:last])),
+                    "block_starts": np.cumsum([0, *map(len, blocks)])[:-1].tolist(), "blocks": b"".join(blocks),
+                }
+            )
+            before += len(ids)
+        return pa.Table.from_pylist(rows, schema=fields)
+
+    text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    words = block_words(text.repartitionByRange("id").sortWithinPartitions("id"), "id", "text")
+    schema = "shard long, ids_before long, n_ids long, doc_ids array<long>, lengths array<long>, block_starts array<long>, blocks binary"
+    return stored(per_block(words, answer_words(words, encoder), segments, schema), "token_files", compression="zstd")
 
 
 def read_token_files(segments: DataFrame) -> DataFrame:
@@ -132,10 +117,8 @@ def read_token_files(segments: DataFrame) -> DataFrame:
     first, so the running total over all shards has one row per shard.
     """
     sizes = segments.groupBy("shard").agg(F.sum("n_ids").alias("n"))
-    before = lambda column, window: F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    shards = sizes.select("shard", before("n", Window.orderBy("shard")).alias("shard_start"))
-    placed = segments.select("shard", "segment", before("n_ids", Window.partitionBy("shard").orderBy("segment")).alias("inside"))
-    starts = placed.join(shards, "shard").select("shard", "segment", (F.col("shard_start") + F.col("inside")).alias("start"))
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    shards = sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start"))
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,5 +130,7 @@ def read_token_files(segments: DataFrame) -> DataFrame:
                 columns = [row["doc_ids"], row["start"] + ends - row["lengths"], row["lengths"], sums]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "start", "n_tokens", "ids_crc32"])
 
-    rows = segments.select("shard", "segment", "doc_ids", "lengths", "block_starts", "blocks").join(starts, ["shard", "segment"])
-    return rows.mapInArrow(documents, "id long, start long, n_tokens long, ids_crc32 long")
+    placed = segments.join(checked_broadcast(shards), "shard").withColumn("start", F.col("shard_start") + F.col("ids_before"))
+    return placed.select("start", "doc_ids", "lengths", "block_starts", "blocks").mapInArrow(
+        documents, "id long, start long, n_tokens long, ids_crc32 long"
+    )

@@ -213,11 +213,10 @@ class AnsweredBlock:
     answers: np.ndarray  # all answers, joined
 
 
-def per_document(
-    blocks: DataFrame, answers: DataFrame, finish: Callable[[AnsweredBlock], list[pa.Array]], schema: str
+def per_block(
+    blocks: DataFrame, answers: DataFrame, finish: Callable[[int, list, AnsweredBlock], pa.Table], schema: str
 ) -> DataFrame:
-    """Bring answers back to their blocks, where ``finish`` makes the columns of ``schema``, one row per document."""
-    names = ["id", *[field.split()[0] for field in schema.split(",")]]
+    """Bring answers back to their blocks, where ``finish`` makes rows of ``schema`` from the block's number and document ids."""
 
     def join(documents: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.sort_by("part")
@@ -230,8 +229,19 @@ def per_document(
         if row["counts"] is not None:
             counts, walked = expand(row["counts"]), np.concatenate([[0], np.cumsum(positions, dtype=np.int64)])
             positions = walked[1:] - np.repeat(walked[np.cumsum(entries) - entries], entries)
-        block = AnsweredBlock(text_sizes, entries, positions, counts, sizes, found)
-        return pa.Table.from_arrays([pa.array(row["ids"], pa.int64()), *finish(block)], names)
+        return finish(row["block"], row["ids"], AnsweredBlock(text_sizes, entries, positions, counts, sizes, found))
 
     documents = blocks.where("part IS NULL").select("block", "ids", "text_sizes", "entries", "positions", "counts")
-    return documents.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, f"id long, {schema}")
+    return documents.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(join, schema)
+
+
+def per_document(
+    blocks: DataFrame, answers: DataFrame, finish: Callable[[AnsweredBlock], list[pa.Array]], schema: str
+) -> DataFrame:
+    """Like ``per_block``, with one row per document: its ``id`` and the columns that ``finish`` makes."""
+    names = ["id", *[field.split()[0] for field in schema.split(",")]]
+
+    def rows(block: int, ids: list, answered: AnsweredBlock) -> pa.Table:
+        return pa.Table.from_arrays([pa.array(ids, pa.int64()), *finish(answered)], names)
+
+    return per_block(blocks, answers, rows, f"id long, {schema}")
