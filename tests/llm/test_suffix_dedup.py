@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from metroflow.llm.suffix_dedup import equal_suffixes, remove_repeats
+from metroflow.llm.suffix_dedup import STRINGS_AT_ONCE, equal_suffixes, remove_repeats
 
 
 def brute_force(texts: dict[int, bytes], length: int) -> dict[int, bytes]:
@@ -43,3 +43,14 @@ def test_ranks_tell_strings_of_the_length_apart():
     for a in whole:
         for b in whole:
             assert (rank[a] == rank[b]) == (text[a : a + 20].tobytes() == text[b : b + 20].tobytes())
+
+
+def test_passage_across_the_turns_of_a_long_text(spark):
+    draw = random.Random(5)
+    prose = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    passage = prose(300)
+    long_text = prose(STRINGS_AT_ONCE - 150) + "1" + passage + "2" + prose(5000)
+    docs = spark.createDataFrame([(1, long_text), (2, "3" + passage + "4" + prose(90))], "doc_id long, text string")
+    got = {r.id: (r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in remove_repeats(docs, length=100).collect()}
+    assert got[1] == (300, 1, long_text.replace(passage, ""))
+    assert got[2][:2] == (300, 1)
