@@ -15,6 +15,9 @@ are judged on the input.
    first eight bytes, doubled by joining two ranks, and only among suffixes not
    yet told apart. It stops at the wanted length, where suffixes of equal rank
    are equal strings.
+4. A passage in very many texts has as many different pieces at its edges, all
+   of one core. Where they would overfill a shard, their strings are hashed and
+   counted one by one instead, so no task holds all pieces of a core.
 
 Defined results for odd rows: a NULL or empty text has no bytes; rows that
 repeat both id and text count as one document, so they do not make each other a
@@ -38,6 +41,7 @@ SHARD_BYTES = 1 << 20
 # Strings looked at together; longer texts are taken in turns of this many.
 STRINGS_AT_ONCE = 1 << 20
 PIECES_AT_ONCE = 1 << 16
+CUTS_AT_ONCE = 1 << 11
 PLACE_BITS = 31
 
 
@@ -110,18 +114,23 @@ def equal_suffixes(text: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return rank
 
 
+def _strings(cuts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every string of ``length`` bytes in ``cuts``: its cut, its place in it and its place in all cuts joined."""
+    sizes = np.fromiter(map(len, cuts), dtype=np.int64, count=len(cuts))
+    whole = np.maximum(sizes - length + 1, 0)  # places in a cut where a full string starts
+    owner = np.repeat(np.arange(len(cuts)), whole)
+    inside = np.arange(len(owner)) - np.repeat(np.cumsum(whole) - whole, whole)
+    return owner, inside, (np.cumsum(sizes) - sizes)[owner] + inside
+
+
 def repeated_runs(cuts: list[bytes], origins: np.ndarray, copied: np.ndarray, length: int = LENGTH) -> list[list[int]]:
     """Per cut, the flat list of starts and ends of bytes covered by repeated strings.
 
     ``origins`` tells where a cut begins in the corpus, so that two cuts over
     the same bytes are no repeat; ``copied`` marks cuts that occur in several places.
     """
-    sizes = np.fromiter(map(len, cuts), dtype=np.int64, count=len(cuts))
-    begins = np.cumsum(sizes) - sizes
-    whole = np.maximum(sizes - length + 1, 0)  # places in a cut where a full string starts
-    owner = np.repeat(np.arange(len(cuts)), whole)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(whole) - whole, whole)
-    rank = equal_suffixes(np.frombuffer(b"".join(cuts), dtype=np.uint8), length)[begins[owner] + inside]
+    owner, inside, place = _strings(cuts, length)
+    rank = equal_suffixes(np.frombuffer(b"".join(cuts), dtype=np.uint8), length)[place]
     origin = origins[owner] + inside
     order = np.argsort(rank)
     starts = np.flatnonzero(np.diff(rank[order], prepend=-1))
@@ -158,6 +167,41 @@ def _pieces(length: int):
     return find
 
 
+def _hashed_strings(length: int):
+    names = ["key", "whole", "at", "string", "origin", "copied"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), CUTS_AT_ONCE):
+                part = batch.slice(at, CUTS_AT_ONCE)
+                cuts = part["cut"].to_pylist()
+                owner, inside, place = _strings(cuts, length)
+                grams, width = np.frombuffer(b"".join(cuts), dtype=np.uint8).astype(np.uint64) + np.uint64(1), 1
+                while 2 * width <= length:
+                    grams, width = _mix(grams[:-width], grams[width:]), 2 * width
+                string = _mix(grams[place], grams[place + length - width]).view(np.int64)
+                key, whole, origin, copied = (part[c].take(pa.array(owner)) for c in ("key", "whole", "origin", "copied"))
+                origin = pa.array(origin.to_numpy() + inside)
+                yield pa.RecordBatch.from_arrays([key, whole, pa.array(inside), pa.array(string), origin, copied], names)
+
+    return find
+
+
+def runs_by_counting(cuts: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``key, whole, runs`` like ``repeated_runs``, for cores with any number of different pieces."""
+    strings = cuts.select("key", "whole", "origin", "copied", "cut").mapInArrow(
+        _hashed_strings(length), "key long, whole long, at long, string long, origin long, copied boolean"
+    )
+    repeated = (F.min("origin") != F.max("origin")) | F.max("copied")
+    again = strings.groupBy("key", "string").agg(repeated.alias("again")).where("again").select("key", "string")
+    # Stored, so that Spark can split a string that fills a large part of the join.
+    again = stored(again, "suffix_repeated_strings", "zstd")
+    places = strings.join(again, ["key", "string"]).groupBy("key", "whole").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    begins = F.filter("at", lambda x, i: (i == 0) | (F.get("at", i - 1) < x - 1))
+    ends = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1) > x + 1))
+    return places.select("key", "whole", F.flatten(F.zip_with(begins, ends, lambda a, b: F.array(a, b + length))).alias("runs"))
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """``row, spans``: starts and ends of the bytes to remove, for the rows that have any (columns ``row, text``)."""
     # Where bytes lie in the corpus, as one number: low bits of the row's hash, then the place.
@@ -180,13 +224,18 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     cuts = stored(cuts, "suffix_cuts", "zstd")
     shards = cuts.count() * length // SHARD_BYTES + 1
+    # At most one core per SHARD_BYTES of cuts, so this table is small at any size.
+    crowded = stored(cuts.groupBy("key").count().where(F.col("count") * length > SHARD_BYTES).select("key"), "suffix_crowded_cores")
 
     def search(shard: pa.Table) -> pa.Table:
         runs = repeated_runs(shard["cut"].to_pylist(), shard["origin"].to_numpy(), shard["copied"].to_numpy(), length)
         return pa.table({"key": shard["key"], "whole": shard["whole"], "runs": pa.array(runs, pa.list_(pa.int64()))})
 
-    dealt = cuts.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
+    few = cuts.join(F.broadcast(crowded), "key", "left_anti")
+    dealt = few.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
     runs = dealt.applyInArrow(search, "key long, whole long, runs array<long>").where(F.size("runs") > 0)
+    if not crowded.isEmpty():
+        runs = runs.unionByName(runs_by_counting(cuts.join(F.broadcast(crowded), "key", "left_semi"), length))
     placed = pieces.select("row", "start", "key", "whole").join(runs, ["key", "whole"])
     return placed.groupBy("row").agg(F.flatten(F.collect_list(F.transform("runs", lambda x: x + F.col("start")))).alias("spans"))
 

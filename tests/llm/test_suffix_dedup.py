@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from metroflow.llm import suffix_dedup
 from metroflow.llm.suffix_dedup import STRINGS_AT_ONCE, equal_suffixes, remove_repeats
 
 
@@ -54,3 +55,21 @@ def test_passage_across_the_turns_of_a_long_text(spark):
     got = {r.id: (r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in remove_repeats(docs, length=100).collect()}
     assert got[1] == (300, 1, long_text.replace(passage, ""))
     assert got[2][:2] == (300, 1)
+
+
+def test_passage_with_many_neighbours_fills_no_shard(spark, monkeypatch):
+    draw = random.Random(8)
+    prose = lambda n: "".join(draw.choices("abcd", k=n))
+    passage = prose(150)
+    texts = {i: prose(40) + passage + prose(40) for i in range(3000)}
+    search, most = suffix_dedup.repeated_runs, 1 << 18
+
+    def bounded(cuts, *rest):
+        assert sum(map(len, cuts)) <= most
+        return search(cuts, *rest)
+
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 1 << 16)
+    monkeypatch.setattr(suffix_dedup, "repeated_runs", bounded)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.id: bytes(r.kept) for r in remove_repeats(docs, length=100).collect()}
+    assert got == brute_force({i: t.encode() for i, t in texts.items()}, 100)
