@@ -19,9 +19,9 @@ are judged on the input.
    of one core. Where they would overfill a shard, their strings are hashed and
    counted one by one instead, so no task holds all pieces of a core.
 
-Defined results for odd rows: a NULL or empty text has no bytes; rows that
-repeat both id and text count as one document, so they do not make each other a
-repeat; an empty table gives an empty result; other columns are never read.
+Defined results for odd rows: a NULL or empty text has no bytes; every row is a
+document of its own, also when its id is NULL or repeats; an empty table gives
+an empty result; other columns are never read.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metroflow.llm.tables import stored
+from metroflow.operators.indexing import with_row_index
 
 LENGTH = 400
 GRAM = 32
@@ -203,8 +204,8 @@ def runs_by_counting(cuts: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``row, spans``: starts and ends of the bytes to remove, for the rows that have any (columns ``row, text``)."""
-    # Where bytes lie in the corpus, as one number: low bits of the row's hash, then the place.
+    """``row, spans``: starts and ends of the bytes to remove, for the rows that have any (columns ``row``, a number below 2^33, and ``text``)."""
+    # Where bytes lie in the corpus, as one number: the row's number, then the place.
     origin = F.shiftleft("row", PLACE_BITS) + F.col("start")
     differ = F.min("origin") != F.max("origin")
     found = texts.mapInArrow(_pieces(length), "key long, whole long, start long, strings long, row long")
@@ -246,7 +247,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     ``length`` must be at least 64.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(id_col), text).alias("row"), text.cast("binary").alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), text.cast("binary").alias("text"))
+    texts = with_row_index(texts, "row", "zstd")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -32,9 +32,9 @@ def _tagged(df: DataFrame) -> DataFrame:
     )
 
 
-def with_row_index(df: DataFrame, name: str = "row_index") -> DataFrame:
+def with_row_index(df: DataFrame, name: str = "row_index", compression: str | None = None) -> DataFrame:
     """Prepend a ``bigint`` column ``name`` numbering the rows 0..n-1; the rows are stored in the shared folder."""
-    rows = materialize(_tagged(df), run_folder(df.sparkSession, "row_index"))
+    rows = materialize(_tagged(df), run_folder(df.sparkSession, "row_index"), compression)
     counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_offset"))

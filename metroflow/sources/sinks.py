@@ -136,12 +136,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored rows.
 
     Cuts the lineage (a lost executor recomputes from the stored files, not
     from the raw input) and lets later readers prune columns and push filters,
     which a row-format checkpoint cannot.
     """
-    replace_table(df, path)
+    replace_table(df, path, compression=compression)
     return df.sparkSession.read.parquet(path)

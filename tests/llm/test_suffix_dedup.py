@@ -73,3 +73,13 @@ def test_passage_with_many_neighbours_fills_no_shard(spark, monkeypatch):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     got = {r.id: bytes(r.kept) for r in remove_repeats(docs, length=100).collect()}
     assert got == brute_force({i: t.encode() for i, t in texts.items()}, 100)
+
+
+def test_rows_without_an_id_of_their_own_are_documents(spark):
+    draw = random.Random(4)
+    prose = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    same, unnamed, single = prose(150), prose(150), prose(150)
+    rows = [(1, same), (1, same), (None, unnamed), (None, unnamed), (2, single)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.id or 0, r.n_removed) for r in remove_repeats(docs, length=100).collect())
+    assert got == [(0, 150), (0, 150), (1, 150), (1, 150), (2, 0)]
