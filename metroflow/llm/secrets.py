@@ -1,10 +1,11 @@
 """Secret scan with a random forest that removes false positives.
 
-Candidates are words that hold a run of at least ``MIN_LENGTH`` characters as
-keys and tokens use them. A random forest, trained on labelled findings, then
+Candidates are all runs of at least ``MIN_LENGTH`` characters as keys and tokens
+use them; an address or a line of JSON without white space is one word and may
+hold many. A random forest, trained on labelled findings, then
 judges each by its length, how often it changes between letters, digits and
 signs, how much of it common syllables cover, whether it looks like a path, and
-the words beside it. Everything runs as DataFrame and Spark ML operations.
+the words and signs beside it. Everything runs as DataFrame and Spark ML operations.
 
 Defined results for odd rows: a NULL or empty text has no candidates; repeated
 rows give repeated findings; without labelled findings of both kinds every
@@ -35,7 +36,7 @@ FEATURES = ["length", "switches", "digit_share", "covered", "is_path", "assigned
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, position`` (word number), ``candidate`` and its features."""
+    """``id, position`` (word number), ``run`` (number within the word), ``candidate`` and its features."""
     words = docs.select(
         F.col(id_col).alias("id"), F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), f"[{WHITESPACE}]+").alias("words")
     )
@@ -50,32 +51,46 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         lambda x: x.isNotNull(),
     )
     found = words.where(F.size("words") > 0).select("id", F.explode(long_words).alias("w")).select("id", "w.*")
-    found = found.withColumn("candidate", F.regexp_extract("word", CANDIDATE, 0)).where("candidate <> ''")
+    # What the whole word and its neighbours tell is settled first, so that no long word is copied to each of its runs.
+    found = found.select(
+        "id",
+        "position",
+        (F.col("before").isin("=", ":", ":=") | F.col("word").contains("=")).alias("assigned"),
+        F.concat_ws(" ", "name", "before", "after").rlike(NEIGHBOURS).alias("named"),
+        F.col("word").rlike("[\"'`]").alias("quoted"),
+        F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)).alias("candidate"),
+        F.split("word", CANDIDATE).alias("lead"),
+    )
+    runs = F.posexplode(F.arrays_zip("candidate", "lead")).alias("run", "found")
+    found = found.select("id", "position", "assigned", "named", "quoted", runs).where("found.candidate IS NOT NULL")
+    found = found.select("*", "found.*").drop("found")
+    own_name = F.concat_ws(" ", "lead", F.regexp_extract("candidate", "^[A-Za-z_.-]+=", 0))
     text, length = F.col("candidate"), F.length("candidate")
     share = lambda pattern: 1 - F.length(F.regexp_replace(text, pattern, "")) / length
     return found.select(
         "id",
         F.col("position").cast("long").alias("position"),
+        F.col("run").cast("long").alias("run"),
         "candidate",
         length.cast("double").alias("length"),
         (F.regexp_count(text, F.lit("[A-Za-z](?=[^A-Za-z])|[0-9](?=[^0-9])")) / length).alias("switches"),
         share("[0-9]").alias("digit_share"),
         share(f"(?i){SYLLABLES}").alias("covered"),
         text.rlike("/.*/|\\.[a-z]{2,4}$").cast("double").alias("is_path"),
-        (F.col("before").isin("=", ":", ":=") | F.col("word").contains("=")).cast("double").alias("assigned"),
-        F.concat_ws(" ", "name", "before", "after").rlike(NEIGHBOURS).cast("double").alias("named"),
-        F.col("word").rlike("[\"'`]").cast("double").alias("quoted"),
+        (F.col("assigned") | F.col("lead").rlike("[:=][\"'`]$")).cast("double").alias("assigned"),
+        (F.col("named") | own_name.rlike(NEIGHBOURS)).cast("double").alias("named"),
+        F.col("quoted").cast("double").alias("quoted"),
     )
 
 
 def scan_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Judge every candidate: ``id, position, candidate, probability, is_secret``.
+    """Judge every candidate: ``id, position, run, candidate, probability, is_secret``.
 
-    ``findings`` holds labelled findings: ``id, position, is_secret``.
+    ``findings`` holds labelled findings: ``id, position, run, is_secret``.
     """
     found = stored(candidates(docs, id_col, text_col), "secret_candidates")
-    labels = findings.select("id", "position", F.col("is_secret").cast("double").alias("label")).dropna()
-    known = found.join(labels, ["id", "position"]).orderBy(F.xxhash64("id", "position")).limit(TRAINING_FINDINGS)
+    labels = findings.select("id", "position", "run", F.col("is_secret").cast("double").alias("label")).dropna()
+    known = found.join(labels, ["id", "position", "run"]).orderBy(F.xxhash64("id", "position", "run")).limit(TRAINING_FINDINGS)
     known = stored(known, "secret_findings")
     if known.select("label").distinct().count() < 2:
         judged = found.withColumn("probability", F.lit(0.5))
@@ -84,4 +99,4 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", t
         model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(known)
         rows = model.transform(found)
         judged = rows.withColumn("probability", vector_to_array(rows["probability"])[1])
-    return judged.select("id", "position", "candidate", "probability", (F.col("probability") >= 0.5).alias("is_secret"))
+    return judged.select("id", "position", "run", "candidate", "probability", (F.col("probability") >= 0.5).alias("is_secret"))

@@ -176,9 +176,17 @@ def test_forest_tells_secrets_from_long_words(spark, empty):
         secret = i % 2 == 0
         value = base64.b16encode(draw.randbytes(20)).decode().lower() if secret else "the" + "ingentionand" * 2 + "er" * (i % 5)
         rows.append((i, f'some words token = "{value}" more' if secret else f"some words and {value} more"))
-        labels.append((i, 4 if secret else 3, secret))
+        labels.append((i, 4 if secret else 3, 0, secret))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    known = spark.createDataFrame(labels[:100], "id long, position long, is_secret boolean")
-    got = {(r.id, r.position): r.is_secret for r in secrets.scan_secrets(docs, known).collect()}
-    assert got == {(i, p): s for i, p, s in labels}
+    known = spark.createDataFrame(labels[:100], "id long, position long, run long, is_secret boolean")
+    got = {(r.id, r.position, r.run): r.is_secret for r in secrets.scan_secrets(docs, known).collect()}
+    assert got == {(i, p, n): s for i, p, n, s in labels}
     assert secrets.scan_secrets(empty, known).count() == 0
+    a, b = (base64.b16encode(draw.randbytes(20)).decode().lower() for _ in range(2))
+    joined = [(900, f"see https://host.example.com/callback?token={a} now"), (901, f'{{"page":"theingentionandering","key":"{a}","secret":"{b}"}}')]
+    more = docs.union(spark.createDataFrame(joined, docs.schema))
+    got = {(r.id, r.position, r.run, r.candidate): r.is_secret for r in secrets.scan_secrets(more, known).where("id >= 900").collect()}
+    assert got == {
+        (900, 1, 0, "//host.example.com/callback"): False, (900, 1, 1, f"token={a}"): True,
+        (901, 0, 0, "theingentionandering"): False, (901, 0, 1, a): True, (901, 0, 2, b): True,
+    }
