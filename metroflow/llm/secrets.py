@@ -27,7 +27,7 @@ from metroflow.llm.tables import stored
 
 MIN_LENGTH = 16
 CANDIDATE = f"[A-Za-z0-9+/_=.-]{{{MIN_LENGTH},}}"
-# Labelled findings used for training, the same ones in every run.
+# Labelled findings of each kind used for training, about so many and the same ones in every run.
 TRAINING_FINDINGS = 20_000
 TREES, DEPTH, SEED = 20, 6, 11
 SYLLABLES = "the|and|ing|tion|ent|ment|er|en|es|re|an|in|on|at|or|ou|st|th|de|le|la|qu|que|ver|ge|ch|un|al|ed|is|it|ra|ar|ci|do|ue|ie|as|os"
@@ -83,6 +83,21 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
+def training_sample(known: DataFrame) -> DataFrame:
+    """A bounded part of the labelled findings of each kind, with the ``weight`` that restores their proportions.
+
+    However rare a kind is, at least one of its findings is drawn.
+    """
+    # The top 53 bits of the hash make an exact fraction between 0 and 1.
+    drawn = F.shiftrightunsigned(F.xxhash64("id", "position", "run"), 11) / F.lit(float(1 << 53))
+    known = known.withColumn("drawn", drawn)
+    kinds = known.groupBy("label").agg(F.count("*").alias("size"), F.min("drawn").alias("least"))
+    share = F.least(F.lit(1.0), TRAINING_FINDINGS / F.col("size"))
+    kinds = kinds.select("label", share.alias("share"), F.greatest(share, "least").alias("limit"))
+    sample = known.join(F.broadcast(kinds), "label").where("drawn <= limit")
+    return sample.withColumn("weight", 1 / F.col("share")).drop("drawn", "share", "limit")
+
+
 def scan_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Judge every candidate: ``id, position, run, candidate, probability, is_secret``.
 
@@ -90,12 +105,11 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", t
     """
     found = stored(candidates(docs, id_col, text_col), "secret_candidates")
     labels = findings.select("id", "position", "run", F.col("is_secret").cast("double").alias("label")).dropna()
-    known = found.join(labels, ["id", "position", "run"]).orderBy(F.xxhash64("id", "position", "run")).limit(TRAINING_FINDINGS)
-    known = stored(known, "secret_findings")
+    known = stored(training_sample(found.join(labels, ["id", "position", "run"])), "secret_findings")
     if known.select("label").distinct().count() < 2:
         judged = found.withColumn("probability", F.lit(0.5))
     else:
-        forest = RandomForestClassifier(labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
+        forest = RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=TREES, maxDepth=DEPTH, seed=SEED)
         model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(known)
         rows = model.transform(found)
         judged = rows.withColumn("probability", vector_to_array(rows["probability"])[1])

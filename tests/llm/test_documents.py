@@ -190,3 +190,13 @@ def test_forest_tells_secrets_from_long_words(spark, empty):
         (900, 1, 0, "//host.example.com/callback"): False, (900, 1, 1, f"token={a}"): True,
         (901, 0, 0, "theingentionandering"): False, (901, 0, 1, a): True, (901, 0, 2, b): True,
     }
+
+
+def test_rare_secrets_are_in_the_training_sample(spark, monkeypatch):
+    # Invented values in the shape of credentials.
+    draw = random.Random(3)
+    value = lambda i: base64.b16encode(draw.randbytes(20)).decode().lower() if i % 100 == 0 else "the" + "ingentionand" * 2 + "er" * (i % 5)
+    docs = spark.createDataFrame([(i, value(i)) for i in range(400)], "doc_id long, text string")
+    known = spark.createDataFrame([(i, 0, 0, i % 100 == 0) for i in range(400)], "id long, position long, run long, is_secret boolean")
+    monkeypatch.setattr(secrets, "TRAINING_FINDINGS", 10)
+    assert {r.id for r in secrets.scan_secrets(docs, known).where("is_secret").collect()} == {0, 100, 200, 300}
