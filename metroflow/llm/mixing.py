@@ -2,7 +2,9 @@
 
 Tokens are summed per cell (source, language, topic). The tokens to keep of
 each cell are then raked: scaled in turn so that the sums per source, per
-language and per topic meet their targets, never above what a cell holds. The
+language and per topic meet their targets, never above what a cell holds. When a
+scarce value holds less than its target asks for, less is kept of everything, so
+that the targets are still met. The
 share of a cell's tokens that is kept becomes the sampling probability of its
 documents, and a document is drawn when a hash of its id falls below it, so a
 rerun draws the same documents. Everything is DataFrame code; only the small
@@ -63,23 +65,41 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], keep_share: float = KE
     """Add ``probability`` to ``cells`` (columns ``source, lang, topic, tokens``).
 
     ``targets`` holds per margin a table of its values and their wanted
-    ``share`` of all kept tokens; values it lacks get nothing.
+    ``share`` of all kept tokens; values it lacks get nothing. ``keep_share`` is
+    the most that is kept; it is less when the targets ask for more than there is.
     """
-    budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     fitted = cells.withColumn("kept_tokens", keep_share * F.col("tokens"))
     for margin in MARGINS:
-        wanted = targets[margin].select(
-            F.col(margin).alias("value"), (budget * F.col("share")).alias(f"{margin}_goal")
-        )
+        # Wanted values without tokens cannot be met; the others share what is kept.
+        present = cells.where("tokens > 0").select(F.col(margin).alias("value")).distinct()
+        wanted = targets[margin].join(present, targets[margin][margin].eqNullSafe(present["value"]), "left_semi")
+        whole = wanted.agg(F.sum("share")).first()[0] or 1.0
+        wanted = wanted.select(F.col(margin).alias("value"), (F.col("share") / whole).alias(f"{margin}_share"))
         fitted = fitted.join(wanted, fitted[margin].eqNullSafe(wanted["value"]), "left").drop("value")
-    fitted = stored(fitted.fillna(0.0, [f"{m}_goal" for m in MARGINS]), "mix_cells")
+    fitted = fitted.fillna(0.0, [f"{m}_share" for m in MARGINS])
+    for margin in MARGINS:
+        held = F.sum("tokens").over(Window.partitionBy(margin))
+        share = F.col(f"{margin}_share")
+        fitted = fitted.withColumn(f"{margin}_room", F.when((share > 0) & (held > 0), held / share))
+    fitted = stored(fitted, "mix_cells")
+    # No value can give more than it holds, so the scarcest one bounds what is kept of all.
+    room = fitted.agg(*[F.min(f"{m}_room") for m in MARGINS]).first()
+    budget = min([keep_share * total, *(r for r in room if r is not None)])
     for _ in range(SWEEPS):
         for margin in MARGINS:
-            now = F.sum("kept_tokens").over(Window.partitionBy(margin))
-            scaled = F.least(F.col("tokens"), F.col("kept_tokens") * F.col(f"{margin}_goal") / now)
+            same, goal = Window.partitionBy(margin), F.lit(budget) * F.col(f"{margin}_share")
+            now = F.sum("kept_tokens").over(same)
+            scaled = F.least(F.col("tokens"), F.col("kept_tokens") * goal / now)
             fitted = fitted.withColumn("kept_tokens", F.when(now > 0, scaled).otherwise(0.0))
+            met = F.when((goal > 0) & (F.col("tokens") > 0), F.sum("kept_tokens").over(same) / goal)
+            fitted = fitted.withColumn(f"{margin}_met", F.when(met > 0, met))
         fitted = stored(fitted, "mix_cells")
-    share = F.when(F.col("tokens") > 0, F.col("kept_tokens") / F.col("tokens")).otherwise(keep_share)
+        # Where full cells left a goal unmet, all goals come down with it.
+        met = fitted.agg(*[F.min(f"{m}_met") for m in MARGINS]).first()
+        budget *= min([1.0, *(m for m in met if m is not None)])
+    kept_share = budget / total if total else keep_share
+    share = F.when(F.col("tokens") > 0, F.col("kept_tokens") / F.col("tokens")).otherwise(kept_share)
     return fitted.select(*MARGINS, share.alias("probability"))
 
 

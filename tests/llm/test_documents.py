@@ -117,6 +117,21 @@ def test_mix_meets_its_targets(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mix_meets_default_targets_on_skewed_rows(spark):
+    draw = random.Random(6)
+    marks = ["plain", "license", "phone:", "def "]
+    rows = []
+    for i in range(6000):
+        source, lang = draw.choices(["a", "b", "c"], [80, 15, 5])[0], draw.choices(["en", "de"], [9, 1])[0]
+        rows.append((i, draw.choices(marks, [92, 4, 3, 1])[0] + " w" * 9, source, lang, None, ""))
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).toPandas()
+    assert mixed.probability.max() <= 1 and (mixed.n_tokens * mixed.probability).sum() > 0.15 * mixed.n_tokens.sum()
+    for margin in mixing.MARGINS:
+        wanted = mixed.groupby(margin).n_tokens.sum() ** mixing.TEMPER
+        kept = (mixed.n_tokens * mixed.probability).groupby(mixed[margin]).sum()
+        assert (kept / kept.sum() / (wanted / wanted.sum())).to_list() == pytest.approx([1] * len(kept), abs=0.01)
+
+
 def test_bpe_matches_the_library_and_decodes(docs, empty):
     import tiktoken
 
