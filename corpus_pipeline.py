@@ -48,11 +48,11 @@ def draw_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers."""
+    """Token ids of every document, as little-endian unsigned 32-bit integers, and the digest of the text they decode to."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = byte_bpe.encode(docs, ranks)
+    encoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
     n_tokens = (F.octet_length("tokens") / 4).cast("long")
-    return encoded.select(F.col("id").alias("doc_id"), n_tokens.alias("n_tokens"), "tokens")
+    return encoded.select(F.col("id").alias("doc_id"), n_tokens.alias("n_tokens"), "tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import re
 import zlib
 from collections import Counter
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from metroflow.llm import byte_bpe, exact_dedup, language, mixing, quality, secrets, simhash, token_counts, token_files
@@ -144,6 +145,11 @@ def test_bpe_matches_the_library_and_decodes(docs, empty):
     assert byte_bpe.encode(empty, ranks).count() == 0
 
 
+def test_last_stage_decodes_its_token_ids(spark, docs):
+    got = {r.doc_id: r.decoded_sha256 for r in corpus_pipeline.encode_tokens(spark, docs, "").collect()}
+    assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(made_up_texts())}
+
+
 def test_token_counts_and_files_match_the_library(docs, empty):
     from tokenizers import Tokenizer
 
