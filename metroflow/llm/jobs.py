@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.llm import byte_bpe, exact_dedup, language, mixing, quality, simhash, suffix_dedup, token_counts, token_files
+from metroflow.llm import byte_bpe, exact_dedup, language, mixing, quality, sharding, simhash, suffix_dedup, token_counts, token_files
 from metroflow.sources.tables import read_table
 
 
@@ -82,3 +82,12 @@ def suffix_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every 400-byte passage that occurs elsewhere: bytes and runs removed, digest of the rest."""
     kept = suffix_dedup.remove_repeats(documents(spark, data_dir))
     return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_shards_job(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Write every document to one of ``shards`` shards by its id: shard, slot, and the shard it would have with one more."""
+    text, doc_id = F.coalesce(F.col("doc.text"), F.lit("")), F.col("doc.doc_id")
+    return sharding.write_shards(documents(spark, data_dir), shards).select(
+        doc_id, (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"), "shard", "slot", sharding.jump_shard(doc_id, shards + 1).alias("grown_shard"),
+    )
