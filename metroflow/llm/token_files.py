@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ BLOCK_IDS = 1024
 FITTING_SHARE = 0.95
 SEGMENT_IDS = 1 << 16
 END_ID = 1
-WORDS_AT_ONCE = 1 << 12
+WORDS_AT_ONCE = 1 << 9
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -65,7 +66,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
     """Encode and store all documents; returns the stored segments.
 
     Columns: ``shard, ids_before`` (in the shard), ``n_ids, doc_ids, lengths,
-    block_starts, blocks``. The tokenizer must split at white space.
+    block_starts, blocks``. The tokenizer must split at white
+    space and drop it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
@@ -78,8 +80,15 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_i
         tokenizer.no_padding()
 
         def encode(words: list[str]) -> list[np.ndarray]:
-            batches = (words[at : at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE))
-            return [np.array(e.ids, dtype="<u4") for b in batches for e in tokenizer.encode_batch_fast(b, add_special_tokens=False)]
+            """Many words in one call, a line each: every id belongs to the word in which its piece starts."""
+            found = []
+            for at in range(0, len(words), WORDS_AT_ONCE):
+                some = words[at : at + WORDS_AT_ONCE]
+                lines = tokenizer.encode("\n".join(some), add_special_tokens=False)
+                places = np.fromiter(map(itemgetter(0), lines.offsets), dtype=np.int64, count=len(lines))
+                ends = np.cumsum(np.fromiter(map(len, some), dtype=np.int64, count=len(some)) + 1)
+                found += np.split(np.array(lines.ids, dtype="<u4"), np.searchsorted(places, ends[:-1]))
+            return found
 
         return encode
 

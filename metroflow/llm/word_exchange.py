@@ -1,8 +1,9 @@
 """Compute something once per distinct word of a corpus and bring it back to every document.
 
-Texts are cut before single spaces that stand between two other characters, so
-each word carries its leading space and no split pattern that breaks at white
-space can match across a cut. Then:
+Texts are cut before single spaces and line ends that stand between two other
+characters, and before punctuation that follows a letter. Each word carries its
+leading space, and no split pattern that tells white space, letters and
+punctuation apart can match across a cut. Then:
 
 1. Documents are taken in blocks of bounded size. A block lists its distinct
    words, dealt over parts by a hash of the word, and each document becomes
@@ -31,6 +32,7 @@ from pyspark.sql import functions as F
 from metroflow.llm.tables import stored_in_buckets
 
 BLOCK_BYTES = 32 << 20
+PUNCTUATION = b".,;:!?"
 # Distinct words of a part whose answers a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1 << 18
 
@@ -64,10 +66,10 @@ def expand(data: bytes, kind: type = np.int64) -> np.ndarray:
 def word_starts(text: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     """Where words begin in UTF-8 bytes that hold texts starting at ``text_starts`` (empty texts have no word).
 
-    A word begins at each text and at each space between two characters that
-    are surely not white space.
+    A word begins at each text, at each space or line end between two characters that
+    are surely not white space, and at punctuation after a plain letter.
     """
-    spaces = np.flatnonzero(text[1:-1] == 0x20) + 1
+    spaces = np.flatnonzero((text[1:-1] == 0x20) | (text[1:-1] == 0x0A)) + 1
     back = [text[np.maximum(spaces - n, 0)] for n in (1, 2, 3)]
     ahead = text[spaces + 1]
     blank = lambda byte: (byte == 0x20) | ((byte >= 0x09) & (byte <= 0x0D))
@@ -76,6 +78,8 @@ def word_starts(text: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     unsure = blank(back[0]) | blank(ahead) | (back[1] == 0xC2) | (ahead == 0xC2) | wide(back[2]) | wide(ahead)
     cut = np.zeros(len(text), dtype=bool)
     cut[spaces[~unsure]] = True
+    lower = text[:-1] | 0x20
+    cut[1:] |= (lower >= ord("a")) & (lower <= ord("z")) & np.isin(text[1:], np.frombuffer(PUNCTUATION, dtype=np.uint8))
     cut[text_starts[text_starts < len(text)]] = True
     return np.flatnonzero(cut)
 
