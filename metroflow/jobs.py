@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metroflow.plans import fhv, hvfhv, ingest, quality_reports, tip_model, trips, turnstiles
+from metroflow.plans import accounting, fhv, hvfhv, ingest, quality_reports, restatement, tip_model, trips, turnstiles
 from metroflow.streaming import rides
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,6 +28,8 @@ JOBS: dict[str, Job] = {
     ]),
     **_jobs_of(quality_reports, ["trip_quality_report", "turnstile_quality_report", "trip_star_build"]),
     **_jobs_of(tip_model, ["tip_amount_model"]),
+    **_jobs_of(restatement, ["revenue_restatement"]),
+    **_jobs_of(accounting, ["trip_row_accounting"]),
     **_jobs_of(fhv, [
         "fhv_typed_table", "fhv_bad_pickup_quarantine", "fhv_partitioned_table", "fhv_partitioned_clustered_table",
         "stg_fhv_trips", "fact_fhv_trips", "trip_key_duplicates", "fhv_trip_count", "distinct_bases",

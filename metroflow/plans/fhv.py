@@ -28,6 +28,7 @@ from metroflow.sources import tables
 from metroflow.sources.files import csv_scan_inferred, external_table
 from metroflow.sources.sinks import replace_table, write_csv
 from metroflow.sources.storage import run_folder
+from metroflow.sources.versions import publish, table_folder
 
 FHV_COLUMNS = [
     "int64_field_0", "dispatching_base_num", "pickup_datetime", "dropoff_datetime",
@@ -168,18 +169,15 @@ def staged_fhv_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_fhv_trips(typed_fhv_frame(spark, data_dir))
 
 
-def store_partitioned(typed: DataFrame, path: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
-    """Store typed trips with one folder per pickup day; return the stored table."""
-    replace_table(with_pickup_day(typed), path, ["pickup_day"], list(cluster_by), spread_by=["pickup_datetime"])
-    stored = typed.sparkSession.read.parquet(path)
+def store_partitioned(typed: DataFrame, table: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the typed trips, with one folder per pickup day; return the stored table."""
+    stored = publish(with_pickup_day(typed), table, ["pickup_day"], list(cluster_by), spread_by=["pickup_datetime"])
     return stored.select(*FHV_COLUMNS, "pickup_day")
 
 
 def fhv_typed_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored typed table and return it."""
-    path = run_folder(spark, "fhv_typed_table") + "/fhv_trips"
-    replace_table(typed_fhv_frame(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return publish(typed_fhv_frame(spark, data_dir), table_folder(spark, "fhv_trips"))
 
 
 def fhv_bad_pickup_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,14 +191,13 @@ def fhv_bad_pickup_quarantine_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def fhv_partitioned_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store typed for-hire trips with one partition per pickup day; return the stored table."""
-    path = run_folder(spark, "fhv_partitioned_table") + "/fhv_trips_partitioned"
-    return store_partitioned(typed_fhv_frame(spark, data_dir), path)
+    return store_partitioned(typed_fhv_frame(spark, data_dir), table_folder(spark, "fhv_trips_partitioned"))
 
 
 def fhv_partitioned_clustered_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store typed for-hire trips by pickup day, sorted by affiliated base within each day."""
-    path = run_folder(spark, "fhv_partitioned_clustered_table") + "/fhv_trips_partitioned_clustered"
-    return store_partitioned(typed_fhv_frame(spark, data_dir), path, ("affiliated_base_number",))
+    table = table_folder(spark, "fhv_trips_partitioned_clustered")
+    return store_partitioned(typed_fhv_frame(spark, data_dir), table, ("affiliated_base_number",))
 
 
 def stg_fhv_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,19 +207,13 @@ def stg_fhv_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_fhv_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staged for-hire trips partitioned by pickup day, clustered by affiliated base."""
-    path = run_folder(spark, "fact_fhv_trips") + "/fact_fhv_trips"
-    return store_fact_fhv(staged_fhv_frame(spark, data_dir), path)
+    return store_fact_fhv(staged_fhv_frame(spark, data_dir), table_folder(spark, "fact_fhv_trips"))
 
 
-def store_fact_fhv(staged: DataFrame, path: str) -> DataFrame:
-    replace_table(
-        staged.withColumn("pickup_day", day_of("pickup_datetime")),
-        path,
-        ["pickup_day"],
-        ["affiliated_base_number"],
-        spread_by=["pickup_datetime"],
-    )
-    return staged.sparkSession.read.parquet(path).select(*STAGED_FHV_COLUMNS)
+def store_fact_fhv(staged: DataFrame, table: str) -> DataFrame:
+    by_day = staged.withColumn("pickup_day", day_of("pickup_datetime"))
+    stored = publish(by_day, table, ["pickup_day"], ["affiliated_base_number"], spread_by=["pickup_datetime"])
+    return stored.select(*STAGED_FHV_COLUMNS)
 
 
 def trip_key_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,8 +246,7 @@ def distinct_bases_in_range_job(spark: SparkSession, data_dir: str, lo: dt.date
     is applied to the partition column, so only the range's day folders are
     read. ``bases_in_range`` over the plain typed frame gives the same answer.
     """
-    path = run_folder(spark, "distinct_bases_in_range") + "/fhv_trips_partitioned"
-    stored = store_partitioned(typed_fhv_frame(spark, data_dir), path)
+    stored = store_partitioned(typed_fhv_frame(spark, data_dir), table_folder(spark, "fhv_trips_partitioned"))
     return bases_in_range(stored, lo, hi, day_col="pickup_day")
 
 

@@ -197,29 +197,28 @@ FEED_PICKUPS = {
 def feed_freshness(
     spark: SparkSession,
     data_dir: str,
-    as_of: dt.datetime | None = None,
-    warn_after: dt.timedelta = dt.timedelta(hours=6),
-    error_after: dt.timedelta = dt.timedelta(hours=12),
+    as_of: dt.datetime = dt.datetime(2021, 7, 1),
+    warn_after: dt.timedelta | None = None,
+    error_after: dt.timedelta = dt.timedelta(hours=6),
 ) -> DataFrame:
     """Latest pickup of each raw feed and ``pass`` / ``warn`` / ``error`` against ``as_of``.
 
-    ``as_of`` defaults to the current local time. Text pickups count only when
-    they parse. Each feed's maximum is a single aggregation reading one column.
+    Pickups after ``as_of`` come from clocks that went astray and would hide a
+    stale feed, so they are ignored; text pickups count only when they parse.
+    Each feed's maximum is a single aggregation reading one column.
     """
+    cut_off = datetime_literal(as_of)
     latest = None
     for feed, ts in FEED_PICKUPS.items():
         df = tables.read_table(spark, data_dir, feed)
         pickup = parse_datetime(ts) if isinstance(df.schema[ts].dataType, T.StringType) else F.col(ts)
-        one = df.agg(F.max(pickup).alias("latest_pickup")).select(F.lit(feed).alias("feed"), "latest_pickup")
+        one = df.select(pickup.alias("pickup")).where(F.col("pickup") <= cut_off).agg(F.max("pickup").alias("latest_pickup")).select(F.lit(feed).alias("feed"), "latest_pickup")
         latest = one if latest is None else latest.unionByName(one)
-    now = datetime_literal(as_of) if as_of else F.localtimestamp()
-    age = F.unix_timestamp(now) - F.unix_timestamp("latest_pickup")
-    status = (
-        F.when(F.col("latest_pickup").isNull(), F.lit("error"))
-        .when(age > F.lit(int(error_after.total_seconds())), F.lit("error"))
-        .when(age > F.lit(int(warn_after.total_seconds())), F.lit("warn"))
-        .otherwise(F.lit("pass"))
-    )
+    age = cut_off - F.col("latest_pickup")
+    status = F.when(F.col("latest_pickup").isNull() | (age > F.lit(error_after)), F.lit("error"))
+    if warn_after is not None:
+        status = status.when(age > F.lit(warn_after), F.lit("warn"))
+    status = status.otherwise(F.lit("pass"))
     return latest.select("feed", "latest_pickup", status.alias("status"))
 
 

@@ -15,8 +15,9 @@ from metroflow.plans import fhv, trips, turnstiles
 from metroflow.sources import tables
 from pyspark import StorageLevel
 
-from metroflow.sources.sinks import materialize, replace_table
+from metroflow.sources.sinks import materialize
 from metroflow.sources.storage import run_folder
+from metroflow.sources.versions import publish, table_folder
 
 ACCEPTED_PAYMENT_TYPES = (1, 2, 3, 4, 5, 6)
 
@@ -109,9 +110,8 @@ def trip_star_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     report. Staging stays as unstored views. A failing check is reported; it
     never alters a model's rows.
     """
-    folder = run_folder(spark, "trip_star_build")
     zones = tables.zone_lookup(spark, data_dir)
-    replace_table(trips.zone_dimension(zones).coalesce(1), f"{folder}/dim_zones")
+    publish(trips.zone_dimension(zones).coalesce(1), table_folder(spark, "dim_zones"))
     # Staging stays unstored; it is kept in executor memory (spilling to disk)
     # for the length of the build so facts and checks share one computation.
     staged = [
@@ -121,12 +121,12 @@ def trip_star_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     green, yellow, staged_fhv = staged
     try:
-        facts = trips.store_fact_trips(trips.trip_facts(green, yellow, zones), f"{folder}/fact_trips")
-        fhv.store_fact_fhv(staged_fhv, f"{folder}/fact_fhv_trips")
-        replace_table(trips.zone_revenue(facts), f"{folder}/dm_monthly_zone_revenue")
+        facts = trips.store_fact_trips(trips.trip_facts(green, yellow, zones), table_folder(spark, "fact_trips"))
+        fhv.store_fact_fhv(staged_fhv, table_folder(spark, "fact_fhv_trips"))
+        mart = publish(trips.zone_revenue(facts), table_folder(spark, trips.REVENUE_TABLE))
         models = {"stg_green_trips": green, "stg_yellow_trips": yellow, "stg_fhv_trips": staged_fhv, "zone_lookup": zones}
-        replace_table(run_checks(models, trip_checks()).coalesce(1), f"{folder}/check_report")
+        publish(run_checks(models, trip_checks()).coalesce(1), table_folder(spark, "trip_check_report"))
     finally:
         for df in staged:
             df.unpersist()
-    return spark.read.parquet(f"{folder}/dm_monthly_zone_revenue")
+    return mart

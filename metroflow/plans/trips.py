@@ -31,8 +31,7 @@ from metroflow.functions.columns import (
 from metroflow.operators.dedupe import first_per_key
 from metroflow.operators.lookups import checked_broadcast, prefixed
 from metroflow.sources import tables
-from metroflow.sources.sinks import replace_table
-from metroflow.sources.storage import run_folder
+from metroflow.sources.versions import publish, table_folder
 
 STAGED_TRIP_COLUMNS = [
     "tripid", "vendorid", "ratecodeid", "pickup_locationid", "dropoff_locationid",
@@ -71,8 +70,10 @@ REVENUE_MEASURES = [
 
 DEFAULT_YEARS = (2019, 2020)
 
+REVENUE_TABLE = "dm_monthly_zone_revenue"
 
-def _year_range(ts: str, years: Sequence[int]):
+
+def year_range(ts: str, years: Sequence[int]):
     """Pickup within the given consecutive years, as a range the Parquet scan can use."""
     lo, hi = min(years), max(years)
     if sorted(years) != list(range(lo, hi + 1)):
@@ -93,7 +94,7 @@ def stage_taxi_trips(raw: DataFrame, prefix: str, years: Sequence[int] = DEFAULT
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
     raw_cols = raw.columns
     filtered = (
-        raw.where(_year_range(pickup, years))
+        raw.where(year_range(pickup, years))
         .withColumn("_vendor", whole_number("vendorid"))
         .where(F.col("_vendor").isNotNull())
         .withColumn("_pickup_text", timestamp_text(pickup))
@@ -220,16 +221,10 @@ def fact_trips_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_facts(staged_green(spark, data_dir), staged_yellow(spark, data_dir), tables.zone_lookup(spark, data_dir))
 
 
-def store_fact_trips(facts: DataFrame, path: str) -> DataFrame:
-    """Store trip facts partitioned by pickup day and clustered by vendor; return the stored rows."""
-    replace_table(
-        facts.withColumn("pickup_day", day_of("pickup_datetime")),
-        path,
-        ["pickup_day"],
-        ["vendorid"],
-        spread_by=["pickup_datetime"],
-    )
-    return facts.sparkSession.read.parquet(path).select(*FACT_TRIP_COLUMNS)
+def store_fact_trips(facts: DataFrame, table: str) -> DataFrame:
+    """Replace the trip facts, partitioned by pickup day and clustered by vendor; return the stored rows."""
+    by_day = facts.withColumn("pickup_day", day_of("pickup_datetime"))
+    return publish(by_day, table, ["pickup_day"], ["vendorid"], spread_by=["pickup_datetime"]).select(*FACT_TRIP_COLUMNS)
 
 
 def stg_green_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,22 +244,17 @@ def staging_sample_run_job(spark: SparkSession, data_dir: str, test_run: bool =
 
 def dim_zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store (replace) the zone dimension; return the stored rows."""
-    path = run_folder(spark, "dim_zones") + "/dim_zones"
-    replace_table(zone_dimension(tables.zone_lookup(spark, data_dir)).coalesce(1), path)
-    return spark.read.parquet(path)
+    return publish(zone_dimension(tables.zone_lookup(spark, data_dir)).coalesce(1), table_folder(spark, "dim_zones"))
 
 
 def fact_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the trip facts; return the stored rows."""
-    path = run_folder(spark, "fact_trips") + "/fact_trips"
-    return store_fact_trips(fact_trips_frame(spark, data_dir), path)
+    return store_fact_trips(fact_trips_frame(spark, data_dir), table_folder(spark, "fact_trips"))
 
 
 def monthly_zone_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: build the revenue mart from the raw feeds, replace the stored mart, return it."""
-    path = run_folder(spark, "monthly_zone_revenue") + "/dm_monthly_zone_revenue"
-    replace_table(zone_revenue(fact_trips_frame(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return publish(zone_revenue(fact_trips_frame(spark, data_dir)), table_folder(spark, REVENUE_TABLE))
 
 
 def daily_trip_counts(facts: DataFrame) -> DataFrame:

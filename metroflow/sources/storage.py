@@ -2,9 +2,9 @@
 
 Stored tables live under the shared folder that the cluster names in
 ``spark.checkpoint.dir``, so every executor sees them and lineage can be cut by
-writing and re-reading. Each job run takes a fresh sub-folder of its own, so
-runs never overwrite one another; within a run, a job replaces or appends to
-its own tables exactly as its table semantics say.
+writing and re-reading. Each job run takes a fresh sub-folder of its own for
+what only it needs, so runs never overwrite one another. Tables that every run
+replaces lie at one place (see ``versions``).
 """
 
 from __future__ import annotations
@@ -79,6 +79,13 @@ def commit_by_rename(spark: SparkSession, attempt: str, final: str) -> None:
     note_written(final)
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step; fails if it exists."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.createNewFile(p):
+        raise FileExistsError(path)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -66,13 +66,30 @@ def test_missing_passengers_counts_nan_and_null(spark):
     assert got == [(dt.date(2019, 2, 1), 2, 2), (dt.date(2019, 3, 1), 1, 0)]
 
 
-def test_feed_freshness_status(spark, sf001):
-    rows = {r.feed: r for r in ingest.feed_freshness(spark, sf001, as_of=dt.datetime(2100, 1, 1)).collect()}
-    assert set(rows) == {"green_trips", "yellow_trips", "fhv_trips", "hvfhv_trips"}
-    assert all(r.status == "error" for r in rows.values())
-    latest = rows["hvfhv_trips"].latest_pickup
-    near = ingest.feed_freshness(spark, sf001, as_of=latest + dt.timedelta(hours=7)).collect()
-    assert {r.feed: r.status for r in near}["hvfhv_trips"] == "warn"
+def test_feed_freshness_status(spark, scratch_dir):
+    # Made-up pickups for the test: one feed is current but for a clock that went astray, one is old, one has no date.
+    at = lambda *when: (dt.datetime(*when),)
+    feeds = {
+        "green_trips": ("lpep_pickup_datetime timestamp_ntz", [at(2021, 6, 30, 18), at(2041, 1, 1)]),
+        "yellow_trips": ("tpep_pickup_datetime timestamp_ntz", [at(2021, 6, 30, 17, 59, 59), at(2021, 7, 1, 0, 0, 1)]),
+        "fhv_trips": ("pickup_datetime string", [("2021-07-01 00:00:00",), ("2021-06-31 10:00:00",), (None,)]),
+        "hvfhv_trips": ("pickup_datetime timestamp_ntz", [at(2021, 7, 2), (None,)]),
+    }
+    for feed, (schema, rows) in feeds.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/{feed}.parquet")
+    expected = {
+        "green_trips": (dt.datetime(2021, 6, 30, 18), "pass"), "yellow_trips": (dt.datetime(2021, 6, 30, 17, 59, 59), "error"),
+        "fhv_trips": (dt.datetime(2021, 7, 1), "pass"), "hvfhv_trips": (None, "error"),
+    }
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for session_zone in ("UTC", "Pacific/Auckland"):
+            spark.conf.set("spark.sql.session.timeZone", session_zone)
+            assert {r.feed: (r.latest_pickup, r.status) for r in ingest.feed_freshness(spark, scratch_dir).collect()} == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    warned = ingest.feed_freshness(spark, scratch_dir, warn_after=dt.timedelta(hours=5)).collect()
+    assert {r.feed: r.status for r in warned} == {"green_trips": "warn", "yellow_trips": "error", "fhv_trips": "pass", "hvfhv_trips": "error"}
 
 
 def test_monthly_scan_reads_only_present_months(spark, sf001, scratch_dir):

@@ -57,10 +57,14 @@ def test_parse_flags_malformed_values(spark):
         (b"7", b'{"pickup_location_id": 7, "drop', "rides_fhv", 0, 2, dt.datetime(2019, 1, 1), 0),
         (b"8", b"[1, 2]", "rides_fhv", 0, 3, dt.datetime(2019, 1, 1), 0),
         (None, None, "rides_fhv", 0, 4, dt.datetime(2019, 1, 1), 0),
+        (b"9", b"{'pickup_location_id': 140}", "rides_fhv", 0, 5, dt.datetime(2019, 1, 1), 0),
+        (b"9", b'{"pickup_location_id": NaN}', "rides_fhv", 0, 6, dt.datetime(2019, 1, 1), 0),
     ]
     schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp_ntz, timestamptype int"
     parsed = {r.offset: r for r in rides.parse_rides(spark.createDataFrame(rows, schema)).collect()}
-    assert set(parsed) == {1, 2, 3}
+    assert set(parsed) == {1, 2, 3, 5, 6}
+    assert parsed[5].pickup_location_id is None and parsed[5].corrupt_record == "{'pickup_location_id': 140}"
+    assert parsed[6].corrupt_record == '{"pickup_location_id": NaN}'
     assert parsed[1].pickup_location_id == 140 and parsed[1].dropoff_location_id is None and parsed[1].corrupt_record is None
     assert parsed[2].pickup_location_id is None and parsed[2].corrupt_record.startswith('{"pickup')
     assert parsed[3].corrupt_record == "[1, 2]"
