@@ -7,7 +7,10 @@ sink. Aggregations that update keys over time are written in update mode
 through ``foreachBatch`` into an append-only *changelog*: every micro-batch's
 changed rows are appended under their ``batch_id``; a batch replayed after a
 restart appends the same rows again, which the reader ignores, because the
-current table is the latest row per key and replayed rows are identical.
+current table is the latest row per key and replayed rows are identical. Now
+and then the latest rows are published as a snapshot beside the log, so readers
+take the snapshot and the few batches after it, however long the log has grown;
+if a snapshot is not finished, the one before it still counts.
 Nothing is collected to the driver.
 """
 
@@ -19,6 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from metroflow.sources.versions import current, publish
+
+# Batches of a changelog between two snapshots.
+SNAPSHOT_EVERY = 20
+
 
 def _trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``None`` processes what is available and stops; otherwise a processing-time interval."""
@@ -36,10 +44,11 @@ def start_topic_sink(
     options: dict[str, str] | None = None,
     trigger: str | None = None,
     name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Append ``(key, value)`` messages to ``topic``; progress is kept in ``checkpoint``."""
     out = df.select(F.lit(topic).alias("topic"), "key", "value")
-    writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = out.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if fmt == "kafka":
@@ -67,8 +76,9 @@ def start_changelog_sink(
     output_mode: str = "update",
     trigger: str | None = None,
     also: Callable[[DataFrame, int], None] | None = None,
+    keys: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Write every micro-batch's changed rows to a changelog table at ``path``."""
+    """Write every micro-batch's changed rows to a changelog table at ``path``; with ``keys``, keep snapshots too."""
     write = write_batch_changes(path, prepare)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -77,6 +87,8 @@ def start_changelog_sink(
             write(batch, batch_id)
             if also:
                 also(batch, batch_id)
+            if keys and batch_id % SNAPSHOT_EVERY == SNAPSHOT_EVERY - 1:
+                take_snapshot(batch.sparkSession, path, keys)
         finally:
             batch.unpersist()
 
@@ -84,12 +96,26 @@ def start_changelog_sink(
     return _trigger(writer, trigger).start()
 
 
+def _latest_rows(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """For each key, its row from the latest batch, with that ``batch_id``."""
+    log, snapshot = spark.read.parquet(path), current(spark, f"{path}_snapshot")
+    if snapshot is not None:
+        # The last batch that changed a key is in the snapshot, and so is everything before it.
+        upto = snapshot.agg(F.max("batch_id")).first()[0]
+        log = snapshot.unionByName(log.where(F.col("batch_id") > (-1 if upto is None else upto)))
+    row = F.struct(*[c for c in log.columns if c not in keys])
+    latest = log.groupBy(*keys).agg(F.max_by(row, "batch_id").alias("_row"))
+    return latest.select(*keys, "_row.*")
+
+
+def take_snapshot(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Publish the latest row per key of the changelog at ``path``, from the last snapshot and what came after it."""
+    publish(_latest_rows(spark, path, keys), f"{path}_snapshot")
+
+
 def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """The current table of a changelog: for each key, its row from the latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
-    return latest.select(*keys, "_row.*")
+    return _latest_rows(spark, path, keys).drop("batch_id")
 
 
 def start_console_sink(

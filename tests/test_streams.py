@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from metroflow.sources import tables
 from metroflow.streaming import rides
+from metroflow.streaming import sinks, warehouse
+from metroflow.streaming.replay import follow, land_in_order
 from metroflow.streaming.sinks import latest_by_key, start_changelog_sink
+from metroflow.streaming.topics import Topics
 
 
 def _split_messages(spark, data_dir, folder):
@@ -37,7 +40,7 @@ def test_relay_and_counts_survive_a_restart(spark, sf001, scratch_dir):
     ride_msgs = msgs.where(F.col("topic").isin("rides_green", "rides_fhv"))
     assert 0 < first_relay < relayed.count() == ride_msgs.count()
     assert relayed.select("key", "value").exceptAll(ride_msgs.select("key", "value")).count() == 0
-    streamed = {r.pickup_location_id: r["count"] for r in latest_by_key(spark, f"{out}/rides_by_location", ["pickup_location_id"]).collect()}
+    streamed = {r.pickup_location_id: r["count"] for r in rides.current_counts(spark, Topics(out)).collect()}
     batch = rides.running_counts(rides.parse_rides(ride_msgs), zones)
     assert streamed == {r.pickup_location_id: r["count"] for r in batch.collect()}
 
@@ -130,3 +133,84 @@ def test_watermark_discards_rides_that_arrive_too_late(spark, scratch_dir):
            for r in latest_by_key(spark, f"{scratch_dir}/windows", ["window_start", "pickup_location_id"]).collect()}
     assert got[(12, 5)] == 2 and got[(13, 5)] == 1 and got[(15, 6)] == 2
     assert (8, 5) not in got
+
+
+def expected_rides(log):
+    """Distinct rides and all other messages, worked out one by one."""
+    found, unread = {}, []
+    for r in log.collect():
+        try:
+            value = json.loads(r.value)
+            pickup = dt.datetime.strptime(value["pickup_datetime"], "%Y-%m-%d %H:%M:%S")
+        except (TypeError, ValueError, KeyError):
+            unread.append((r.topic, r.partition, r.offset))
+            continue
+        whole = lambda name: None if value.get(name) is None else int(float(value[name]))
+        dropoff = value.get("dropoff_datetime") and dt.datetime.strptime(value["dropoff_datetime"], "%Y-%m-%d %H:%M:%S")
+        ride = (r.topic, whole("pickup_location_id"), whole("dropoff_location_id"), pickup, dropoff or None)
+        found[(r.topic, None if r.key is None else bytes(r.key), bytes(r.value))] = ride
+    return sorted(found.values(), key=str), sorted(unread)
+
+
+def test_rides_are_stored_once_across_batches_and_restarts(spark, sf001, scratch_dir):
+    log = tables.read_table(spark, sf001, "ride_arrivals")
+    rides_expected, unread_expected = expected_rides(log)
+    assert 0 < len(unread_expected) and len(rides_expected) + len(unread_expected) < log.count()
+
+    def stored(folder):
+        unread = spark.read.parquet(f"{folder}/quarantine").select("topic", "partition", "offset").collect()
+        return sorted(map(tuple, warehouse.stored_rides(spark, folder).collect()), key=str), sorted(map(tuple, unread))
+
+    # In one batch; then in several, with a stop in between and a batch that had stored everything before it stopped.
+    whole, cut = f"{scratch_dir}/whole", f"{scratch_dir}/cut"
+    land_in_order(log, "batch", f"{whole}/inbox", 1)
+    warehouse.start_ride_warehouse(follow(spark, f"{whole}/inbox", log), whole).awaitTermination()
+    assert stored(whole) == (rides_expected, unread_expected)
+    land_in_order(log.where("batch < 30"), "batch", f"{cut}/inbox", 2)
+    warehouse.start_ride_warehouse(follow(spark, f"{cut}/inbox", log), cut).awaitTermination()
+    later = log.where("batch >= 30")
+    warehouse.store_batch(later, 2, f"{cut}/rides", f"{cut}/quarantine")
+    later.write.mode("append").parquet(f"{cut}/inbox")
+    warehouse.start_ride_warehouse(follow(spark, f"{cut}/inbox", log), cut).awaitTermination()
+    assert stored(cut) == (rides_expected, unread_expected)
+
+
+def test_counts_topic_ends_alike_after_stops_and_snapshots(spark, sf0001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "SNAPSHOT_EVERY", 2)
+    green, fhv, zones = (tables.read_table(spark, sf0001, t) for t in ("green_trips", "fhv_trips", "zone_lookup"))
+    ids = green.select("pulocationid").union(fhv.select(F.col("pulocationid").cast("long")))
+    expected = ids.groupBy("pulocationid").count().join(zones, F.col("pulocationid") == F.col("locationid"))
+    expected = sorted(map(tuple, expected.select("pulocationid", "zone", "count").collect()))
+    got = rides.stream_trips_to_count_topic_job(spark, sf0001)
+    assert expected and sorted(map(tuple, got.collect())) == expected
+
+    topics = Topics(f"{scratch_dir}/topics")
+    for third in range(3):  # publish a third, follow it to the end, stop
+        part = lambda df: df.where(F.pmod(F.xxhash64(*df.columns), F.lit(3)) == third)
+        rides.publish_trips(part(green), part(fhv), topics)
+        got = rides.follow_trips(spark, zones, scratch_dir, topics, maxFilesPerTrigger="1")
+    assert sorted(map(tuple, got.collect())) == expected
+    merged = spark.read.parquet(f"{scratch_dir}/topics/rides_all").count()
+    assert merged == green.count() + fhv.where("pulocationid IS NOT NULL").count()
+    counts = f"{scratch_dir}/topics/rides_by_location"
+    assert sinks.current(spark, f"{counts}_snapshot") is not None
+    # A reader needs no batch that the snapshot covers.
+    covered = sinks.current(spark, f"{counts}_snapshot").agg(F.max("batch_id")).first()[0]
+    assert "PartitionFilters: [isnotnull(batch_id" in latest_by_key(spark, counts, ["key"])._jdf.queryExecution().toString() and covered > 0
+
+
+def test_only_rides_behind_the_watermark_are_dropped(spark, sf001):
+    log = tables.read_table(spark, sf001, "ride_arrivals")
+    key = ["window_start", "pickup_location_id"]
+    every = {tuple(r[k] for k in key): r.rides for r in rides.windowed_pickups(rides.parse_rides(log)).collect()}
+    kept = {tuple(r[k] for k in key): r.rides for r in rides.stream_windowed_counts_late_drop_job(spark, sf001).collect()}
+    dropped = {k: n - kept.get(k, 0) for k, n in every.items() if n != kept.get(k, 0)}
+    assert kept.keys() <= every.keys() and 0 < sum(dropped.values()) < 0.05 * sum(every.values())
+    # What was dropped arrived in a later slice than its window's end allows: at least two hours after it.
+    slice_hours = -(-(log.agg(F.max("batch")).first()[0] + 1) // 8)
+    first_day = dt.datetime(2019, 1, 8)
+    parsed = rides.parse_rides(log.withColumn("offset", F.col("batch")))
+    late = parsed.where(F.col("offset").isNotNull()).select("pickup_location_id", "pickup_datetime", F.col("offset").alias("hour")).collect()
+    possible = {(r.pickup_datetime.replace(minute=0, second=0), r.pickup_location_id) for r in late
+                if r.pickup_datetime and r.hour >= slice_hours and first_day + dt.timedelta(hours=r.hour) > r.pickup_datetime + dt.timedelta(hours=2)}
+    assert dropped.keys() <= possible
