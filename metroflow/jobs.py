@@ -10,8 +10,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metroflow.plans import accounting, fhv, hvfhv, ingest, quality_reports, restatement, tip_model, trips, turnstiles
-from metroflow.streaming import rides
+from metroflow.plans import (
+    accounting,
+    demand,
+    fhv,
+    fleet,
+    hvfhv,
+    ingest,
+    layout,
+    quality_reports,
+    restatement,
+    tip_model,
+    trips,
+    turnstiles,
+)
+from metroflow.streaming import compaction, rides, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -30,6 +43,11 @@ JOBS: dict[str, Job] = {
     **_jobs_of(tip_model, ["tip_amount_model"]),
     **_jobs_of(restatement, ["revenue_restatement"]),
     **_jobs_of(accounting, ["trip_row_accounting"]),
+    **_jobs_of(demand, ["pickup_demand_forecast"]),
+    **_jobs_of(layout, ["trip_lookup_layout"]),
+    **_jobs_of(fleet, ["peak_trips_under_way"]),
+    **_jobs_of(warehouse, ["stream_rides_to_warehouse"]),
+    **_jobs_of(compaction, ["compact_ride_log"]),
     **_jobs_of(fhv, [
         "fhv_typed_table", "fhv_bad_pickup_quarantine", "fhv_partitioned_table", "fhv_partitioned_clustered_table",
         "stg_fhv_trips", "fact_fhv_trips", "trip_key_duplicates", "fhv_trip_count", "distinct_bases",
@@ -54,5 +72,6 @@ JOBS: dict[str, Job] = {
         "publish_rides", "stream_relay_all_rides", "stream_relay_clean", "stream_parse_rides",
         "stream_rides_by_location", "stream_rides_console", "stream_pickups_per_window",
         "stream_windowed_counts_late_drop", "stream_latest_ride_per_zone", "stream_green_fhv_join",
+        "stream_trips_to_count_topic",
     ]),
 }
