@@ -4,8 +4,13 @@ Candidates are all runs of at least ``MIN_LENGTH`` characters as keys and tokens
 use them; an address or a line of JSON without white space is one word and may
 hold many. A random forest, trained on labelled findings, then
 judges each by its length, how often it changes between letters, digits and
-signs, how much of it common syllables cover, whether it looks like a path, and
-the words and signs beside it. Everything runs as DataFrame and Spark ML operations.
+signs, how much of it reads like the corpus's own words, whether it looks like a
+path, and the words and signs beside it. Everything runs as DataFrame and Spark ML
+operations.
+
+What reads like a word is learnt from the documents: a dictionary of the letter
+triples that their words use more often than chance. There are at most 26 ** 3
+of them, whatever the language and however large the corpus.
 
 Defined results for odd rows: a NULL or empty text has no candidates; repeated
 rows give repeated findings; without labelled findings of both kinds every
@@ -19,7 +24,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroflow.llm.quality import WHITESPACE
@@ -30,13 +35,12 @@ CANDIDATE = f"[A-Za-z0-9+/_=.-]{{{MIN_LENGTH},}}"
 # Labelled findings of each kind used for training, about so many and the same ones in every run.
 TRAINING_FINDINGS = 20_000
 TREES, DEPTH, SEED = 20, 6, 11
-SYLLABLES = "the|and|ing|tion|ent|ment|er|en|es|re|an|in|on|at|or|ou|st|th|de|le|la|qu|que|ver|ge|ch|un|al|ed|is|it|ra|ar|ci|do|ue|ie|as|os"
 NEIGHBOURS = "(?i)token|secret|key|passw|auth|credential|bearer"
 FEATURES = ["length", "switches", "digit_share", "covered", "is_path", "assigned", "named", "quoted"]
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, position`` (word number), ``run`` (number within the word), ``candidate`` and its features."""
+    """``id, position`` (word number), ``run`` (number within the word), ``candidate`` and its features but ``covered``."""
     words = docs.select(
         F.col(id_col).alias("id"), F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), f"[{WHITESPACE}]+").alias("words")
     )
@@ -75,7 +79,6 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         length.cast("double").alias("length"),
         (F.regexp_count(text, F.lit("[A-Za-z](?=[^A-Za-z])|[0-9](?=[^0-9])")) / length).alias("switches"),
         share("[0-9]").alias("digit_share"),
-        share(f"(?i){SYLLABLES}").alias("covered"),
         text.rlike("/.*/|\\.[a-z]{2,4}$").cast("double").alias("is_path"),
         (F.col("assigned") | F.col("lead").rlike("[:=][\"'`]$")).cast("double").alias("assigned"),
         (F.col("named") | own_name.rlike(NEIGHBOURS)).cast("double").alias("named"),
@@ -83,6 +86,30 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
+def _triples(word: str) -> Column:
+    """Every three characters in a row of the column ``word``, in lower case."""
+    starts = F.sequence(F.lit(1), F.char_length(word) - 2)
+    return F.explode(F.transform(starts, lambda i: F.substring(F.lower(word), i, F.lit(3)))).alias("triple")
+
+
+def letter_dictionary(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``triple``: three letters that words of the documents use more often than letters drawn at random would."""
+    letters = F.regexp_extract_all(F.col(text_col).cast("string"), F.lit("[A-Za-z]{3,}"), F.lit(0))
+    words = docs.select(F.explode(letters).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    counted = words.select("n", _triples("word")).groupBy("triple").agg(F.sum("n").alias("n"))
+    total = F.sum("n").over(Window.partitionBy())  # over at most 26 ** 3 rows
+    return counted.withColumn("total", total).where(F.col("n") * 26**3 > F.col("total")).select("triple")
+
+
+def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Store and return the candidates of all documents with all ``FEATURES``."""
+    found = stored(candidates(docs, id_col, text_col), "secret_candidates")
+    familiar = F.broadcast(stored(letter_dictionary(docs, text_col), "letter_dictionary").withColumn("known", F.lit(1)))
+    triples = found.select("candidate").distinct().select("candidate", _triples("candidate"))
+    covered = triples.join(familiar, "triple", "left").groupBy("candidate").agg((F.count("known") / F.count("*")).alias("covered"))
+    return stored(found.join(covered, "candidate"), "secret_features")
+
+
 def training_sample(known: DataFrame) -> DataFrame:
     """A bounded part of the labelled findings of each kind, with the ``weight`` that restores their proportions.
 
@@ -103,7 +130,11 @@ def scan_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", t
 
     ``findings`` holds labelled findings: ``id, position, run, is_secret``.
     """
-    found = stored(candidates(docs, id_col, text_col), "secret_candidates")
+    return judge(find_candidates(docs, id_col, text_col), findings)
+
+
+def judge(found: DataFrame, findings: DataFrame) -> DataFrame:
+    """Like ``scan_secrets``, for candidates that ``find_candidates`` returned."""
     labels = findings.select("id", "position", "run", F.col("is_secret").cast("double").alias("label")).dropna()
     known = stored(training_sample(found.join(labels, ["id", "position", "run"])), "secret_findings")
     if known.select("label").distinct().count() < 2:

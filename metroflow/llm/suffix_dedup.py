@@ -16,8 +16,11 @@ are judged on the input.
    yet told apart. It stops at the wanted length, where suffixes of equal rank
    are equal strings.
 4. A passage in very many texts has as many different pieces at its edges, all
-   of one core. Where they would overfill a shard, their strings are hashed and
-   counted one by one instead, so no task holds all pieces of a core.
+   of one core. Where they would overfill a shard, their strings are counted one
+   by one instead, so no task holds all pieces of a core.
+
+Pieces, and the strings of such crowded cores, are told apart by 64-bit hashes within
+their core; strings within a shard by all their bytes.
 
 Defined results for odd rows: a NULL or empty text has no bytes; every row is a
 document of its own, also when its id is NULL or repeats; an empty table gives
@@ -225,18 +228,18 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     cuts = stored(cuts, "suffix_cuts", "zstd")
     shards = cuts.count() * length // SHARD_BYTES + 1
-    # At most one core per SHARD_BYTES of cuts, so this table is small at any size.
+    # One core per SHARD_BYTES of cuts at most. Spark sees the stored size and broadcasts the table only if it is small.
     crowded = stored(cuts.groupBy("key").count().where(F.col("count") * length > SHARD_BYTES).select("key"), "suffix_crowded_cores")
 
     def search(shard: pa.Table) -> pa.Table:
         runs = repeated_runs(shard["cut"].to_pylist(), shard["origin"].to_numpy(), shard["copied"].to_numpy(), length)
         return pa.table({"key": shard["key"], "whole": shard["whole"], "runs": pa.array(runs, pa.list_(pa.int64()))})
 
-    few = cuts.join(F.broadcast(crowded), "key", "left_anti")
+    few = cuts.join(crowded, "key", "left_anti")
     dealt = few.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard")
     runs = dealt.applyInArrow(search, "key long, whole long, runs array<long>").where(F.size("runs") > 0)
     if not crowded.isEmpty():
-        runs = runs.unionByName(runs_by_counting(cuts.join(F.broadcast(crowded), "key", "left_semi"), length))
+        runs = runs.unionByName(runs_by_counting(cuts.join(crowded, "key", "left_semi"), length))
     placed = pieces.select("row", "start", "key", "whole").join(runs, ["key", "whole"])
     return placed.groupBy("row").agg(F.flatten(F.collect_list(F.transform("runs", lambda x: x + F.col("start")))).alias("spans"))
 

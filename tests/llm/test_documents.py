@@ -221,3 +221,41 @@ def test_rare_secrets_are_in_the_training_sample(spark, monkeypatch):
     known = spark.createDataFrame([(i, 0, 0, i % 100 == 0) for i in range(400)], "id long, position long, run long, is_secret boolean")
     monkeypatch.setattr(secrets, "TRAINING_FINDINGS", 10)
     assert {r.id for r in secrets.scan_secrets(docs, known).where("is_secret").collect()} == {0, 100, 200, 300}
+
+
+def test_forest_leaves_look_alikes_alone(spark):
+    # Invented values: credentials, and checksums, identifiers and paths that look like them.
+    draw = random.Random(12)
+    digits = lambda n: base64.b16encode(draw.randbytes(n)).decode().lower()
+    kinds = [
+        (True, lambda: f'token = "{digits(20)}"'),
+        (True, lambda: f"password: {base64.b64encode(draw.randbytes(18)).decode()}"),
+        (False, lambda: f"see commit {digits(20)} for"),
+        (False, lambda: f"row {digits(4)}-{digits(2)}-{digits(2)}-{digits(6)} of"),
+        (False, lambda: "open /usr/share/" + "/".join(draw.choices(["stone", "river", "paper", "garden"], k=3)) + ".txt now"),
+        (False, lambda: "the " + "".join(draw.choices(["stone", "river", "paper", "garden"], k=4)) + " and"),
+    ]
+    rows = [(i, "stone river paper garden " + kinds[i % 6][1]() + " stone river") for i in range(600)]
+    rows += [(None, None), (601, ""), (602, "stone " * 100_000)]
+    docs = spark.createDataFrame([(*r, "clash", 1.0) for r in rows], "doc_id long, text string, candidate string, covered double")
+    found = secrets.find_candidates(docs)
+    truth = {i: kinds[i % 6][0] for i in range(600)}
+    known = spark.createDataFrame(
+        [(r.id, r.position, r.run, truth[r.id]) for r in found.collect() if r.id < 300], "id long, position long, run long, is_secret boolean"
+    )
+    judged = [(truth[r.id], r.is_secret) for r in secrets.judge(found, known).where("id >= 300").collect()]
+    hits = sum(a and b for a, b in judged)
+    assert len(judged) >= 300 and hits / sum(a for a, _ in judged) > 0.95 and hits / sum(b for _, b in judged) > 0.95
+
+
+def test_one_row_of_each_group_stays_even_without_ids_of_their_own(spark, empty):
+    prose = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, prose), (1, prose), (None, prose), (None, "alone " * 9), (None, "alone  " * 9), (2, "single"), (2, "another one"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_exact_copy(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert Counter(" ".join((r.text or "").split()) for r in kept.collect()) == Counter({prose, "alone " * 8 + "alone", "single", "another one", ""})
+    near = spark.createDataFrame([(5, prose), (5, prose + " end"), (6, "something else")], docs.schema)
+    assert [r.text == "something else" for r in corpus_pipeline.keep_one_near_copy(spark, near, "").collect()].count(False) == 1
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, "").count() == 0
