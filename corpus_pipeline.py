@@ -5,24 +5,35 @@ returns the documents that stay, with the columns of ``documents``; the last
 one returns token ids. ``run`` stores what a stage returns before the next one
 reads it, so each stage works on exactly what its predecessor kept.
 
-Rows that share a document id share every decision; NULL ids are judged like
-any other value; an empty table passes through as an empty table.
+Where ids repeat or are NULL, the stages that drop copies number the rows first,
+so that one row of each group stays all the same; an empty table passes through
+as an empty table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflow.llm import byte_bpe, exact_dedup, mixing, quality, simhash
 from metroflow.llm.jobs import tokenizer_file
 from metroflow.llm.tables import stored
+from metroflow.operators.indexing import with_row_index
 from metroflow.sources.tables import read_table
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose document id is in the column ``kept_id`` of ``ids``."""
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+ROW_NUMBER = "_row_number"
+
+
+def _keep_one_per_group(docs: DataFrame, kept_ids: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``kept_ids`` names, given the rows and the column that tells them apart."""
+    rows, distinct = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == distinct:
+        return docs.join(kept_ids(docs, "doc_id").toDF("doc_id"), "doc_id", "left_semi")
+    numbered = with_row_index(docs, ROW_NUMBER)
+    return numbered.join(kept_ids(numbered, ROW_NUMBER).toDF(ROW_NUMBER), ROW_NUMBER, "left_semi").select(*docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +43,12 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the smallest id."""
-    groups = exact_dedup.exact_groups(docs)
-    return _with_ids(docs, groups.where("kept").select(F.col("id").alias("kept_id")))
+    return _keep_one_per_group(docs, lambda rows, key: exact_dedup.exact_groups(rows, key).where("kept").select("id"))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id."""
-    groups = simhash.near_groups(docs)
-    return _with_ids(docs, groups.where("id <=> component_id").select(F.col("id").alias("kept_id")))
+    return _keep_one_per_group(docs, lambda rows, key: simhash.near_groups(rows, key).where("id = component_id").select("id"))
 
 
 def draw_source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
