@@ -124,8 +124,19 @@ def start_console_sink(
     trigger: str | None = "5 seconds",
     rows: int = 2**31 - 1,
     checkpoint: str | None = None,
+    keep: str | None = None,
 ) -> StreamingQuery:
-    """Print every micro-batch to the console, whole and untruncated (``trigger=None`` drains and stops)."""
+    """Print every micro-batch to the console, whole and untruncated (``trigger=None`` drains and stops).
+
+    With ``keep``, the table of that place always holds what was printed last.
+    """
+    if keep:
+
+        def show(batch: DataFrame, batch_id: int) -> None:
+            publish(batch, keep).show(rows, truncate=False)
+
+        writer = df.writeStream.outputMode(output_mode).foreachBatch(show)
+        return _trigger(writer.option("checkpointLocation", checkpoint) if checkpoint else writer, trigger).start()
     writer = df.writeStream.outputMode(output_mode).format("console").option("truncate", False).option("numRows", rows)
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)

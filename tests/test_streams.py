@@ -214,3 +214,10 @@ def test_only_rides_behind_the_watermark_are_dropped(spark, sf001):
     possible = {(r.pickup_datetime.replace(minute=0, second=0), r.pickup_location_id) for r in late
                 if r.pickup_datetime and r.hour >= slice_hours and first_day + dt.timedelta(hours=r.hour) > r.pickup_datetime + dt.timedelta(hours=2)}
     assert dropped.keys() <= possible
+
+
+def test_console_job_returns_what_it_printed(spark, sf0001, capfd):
+    got = rides.stream_rides_console_job(spark, sf0001)
+    expected = rides.running_counts(rides.parse_rides(tables.ride_messages(spark, sf0001)), tables.zone_lookup(spark, sf0001))
+    assert got.count() > 0 and sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert "pickup_location_id" in capfd.readouterr().out
