@@ -24,7 +24,7 @@ from metroflow.plans import (
     trips,
     turnstiles,
 )
-from metroflow.streaming import compaction, rides, warehouse
+from metroflow.streaming import compaction, rides, spells, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     **_jobs_of(layout, ["trip_lookup_layout"]),
     **_jobs_of(fleet, ["peak_trips_under_way"]),
     **_jobs_of(warehouse, ["stream_rides_to_warehouse"]),
+    **_jobs_of(spells, ["stream_zone_busy_spells"]),
     **_jobs_of(compaction, ["compact_ride_log"]),
     **_jobs_of(fhv, [
         "fhv_typed_table", "fhv_bad_pickup_quarantine", "fhv_partitioned_table", "fhv_partitioned_clustered_table",

@@ -6,8 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from metroflow.sources import tables
-from metroflow.streaming import rides
-from metroflow.streaming import sinks, warehouse
+from metroflow.streaming import rides, sinks, spells, warehouse
 from metroflow.streaming.replay import follow, land_in_order
 from metroflow.streaming.sinks import latest_by_key, start_changelog_sink
 from metroflow.streaming.topics import Topics
@@ -221,3 +220,35 @@ def test_console_job_returns_what_it_printed(spark, sf0001, capfd):
     expected = rides.running_counts(rides.parse_rides(tables.ride_messages(spark, sf0001)), tables.zone_lookup(spark, sf0001))
     assert got.count() > 0 and sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert "pickup_location_id" in capfd.readouterr().out
+
+
+def test_spells_are_those_of_all_rides_in_any_order(spark, sf001, scratch_dir):
+    log = tables.read_table(spark, sf001, "ride_arrivals")
+    pickups: dict[int, list[dt.datetime]] = {}
+    for r in log.collect():
+        try:
+            value = json.loads(r.value)
+            zone, when = int(float(value["pickup_location_id"])), dt.datetime.strptime(value["pickup_datetime"], "%Y-%m-%d %H:%M:%S")
+        except (TypeError, ValueError, KeyError):
+            continue
+        pickups.setdefault(zone, []).append(when)
+    expected = []
+    for zone, times in pickups.items():
+        run: list[dt.datetime] = []
+        for when in [*sorted(times), dt.datetime.max]:
+            if run and when - run[-1] > dt.timedelta(minutes=10):
+                expected.append((zone, run[0], run[-1], len(run)))
+                run = []
+            run.append(when)
+    assert max(n for *_, n in expected) > 3
+    assert sorted(map(tuple, spells.stream_zone_busy_spells_job(spark, sf001).collect())) == sorted(expected)
+
+    # Late hours first, a stop, and a batch that had published before it stopped.
+    land_in_order(log.where("batch >= 20"), "batch", f"{scratch_dir}/inbox", 2)
+    spells.start_spells(follow(spark, f"{scratch_dir}/inbox", log), scratch_dir).awaitTermination()
+    early = log.where("batch < 20")
+    last = spells.current(spark, f"{scratch_dir}/spells").agg(F.max("stream_batch")).first()[0]
+    spells.add_batch(early, last + 1, f"{scratch_dir}/spells")
+    early.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/inbox")
+    spells.start_spells(follow(spark, f"{scratch_dir}/inbox", log), scratch_dir).awaitTermination()
+    assert sorted(map(tuple, spells.stored_spells(spark, scratch_dir).collect())) == sorted(expected)
