@@ -18,6 +18,7 @@ from metroflow.plans import (
     hvfhv,
     ingest,
     layout,
+    monthly,
     quality_reports,
     restatement,
     tip_model,
@@ -45,6 +46,7 @@ JOBS: dict[str, Job] = {
     **_jobs_of(accounting, ["trip_row_accounting"]),
     **_jobs_of(demand, ["pickup_demand_forecast"]),
     **_jobs_of(layout, ["trip_lookup_layout"]),
+    **_jobs_of(monthly, ["trip_star_monthly_loads"]),
     **_jobs_of(fleet, ["peak_trips_under_way"]),
     **_jobs_of(warehouse, ["stream_rides_to_warehouse"]),
     **_jobs_of(spells, ["stream_zone_busy_spells"]),

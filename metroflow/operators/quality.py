@@ -11,6 +11,10 @@ the rows of the model they inspect.
 
 All row-level checks of one model (not-null, accepted values, relationships
 to a parent small enough to broadcast) are answered by a single scan.
+
+For tables that grow part by part, ``summarise_part`` keeps what the checks find
+in one part and ``standing_by_part`` adds the summaries up, so that a new part is
+checked without reading the earlier ones again.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroflow.operators.lookups import is_small
@@ -39,13 +43,14 @@ class Check:
     values: Sequence = field(default_factory=tuple)  # accepted values
 
 
-def _labelled(df: DataFrame, check: Check) -> DataFrame:
+def _labelled(df: DataFrame, check: Check, *more: str) -> DataFrame:
     return df.select(
         F.lit(check.model).alias("model"),
         F.lit(check.column).alias("column_name"),
         F.lit(check.name).alias("check_name"),
         F.col("violations").cast("long").alias("violations"),
         F.lit(check.severity).alias("severity"),
+        *more,
     )
 
 
@@ -118,13 +123,8 @@ def _one_scan(
     return row.select(F.inline(F.array(*entries))), rest
 
 
-def run_checks(models: dict[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
-    """Evaluate ``checks`` over ``models``; one row per check with its status.
-
-    Each model is scanned once for its row-level checks; every ``unique``
-    check adds one aggregation on its column. ``status`` is ``pass`` when the
-    check counts no violation, else its severity.
-    """
+def _violations(models: dict[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
+    """One row per check with its violations and severity."""
     checks = list(checks)
     parts: list[DataFrame] = []
     by_model: dict[str, list[Check]] = {}
@@ -144,11 +144,54 @@ def run_checks(models: dict[str, DataFrame], checks: Iterable[Check]) -> DataFra
         for c in model_checks:
             if c.name == "unique":
                 parts.append(_labelled(unique_violations(models[c.model], c.column), c))
-    report = reduce(DataFrame.unionByName, parts)
-    return report.select(
-        "model",
-        "column_name",
-        "check_name",
-        "violations",
-        F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.col("severity")).alias("status"),
-    )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _status() -> Column:
+    return F.when(F.col("violations") == 0, F.lit("pass")).otherwise(F.col("severity")).alias("status")
+
+
+def run_checks(models: dict[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
+    """Evaluate ``checks`` over ``models``; one row per check with its status.
+
+    Each model is scanned once for its row-level checks; every ``unique``
+    check adds one aggregation on its column. ``status`` is ``pass`` when the
+    check counts no violation, else its severity.
+    """
+    return _violations(models, checks).select("model", "column_name", "check_name", "violations", _status())
+
+
+def summarise_part(models: dict[str, DataFrame], checks: Iterable[Check]) -> DataFrame:
+    """What ``checks`` find in one part of the ``models``, in a form that adds up over parts.
+
+    One row per check with its violations and a NULL ``value``. Accepted-values
+    checks count 0 there and add one row per ``value`` outside their list, because
+    a value that two parts hold is one violation. A ``unique`` check adds up only
+    if equal keys always lie in one part, as keys made from the pickup time do
+    where parts are spans of pickup time.
+    """
+    checks = list(checks)
+    listed = [c for c in checks if c.name == "accepted_values"]
+    counted = _violations(models, [c for c in checks if c.name != "accepted_values"])
+    parts = [counted.withColumn("value", F.lit(None).cast("string"))]
+    for c in listed:
+        col = F.col(c.column)
+        bad = models[c.model].where(col.isNotNull() & ~col.isin(list(c.values))).select(col.cast("string").alias("value")).distinct()
+        # The row that every check has, with or without violations.
+        none = counted.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string").alias("value"))
+        found = none.union(bad).withColumn("violations", F.col("value").isNotNull().cast("long"))
+        parts.append(_labelled(found, c, "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def standing_by_part(summaries: DataFrame, part: str) -> DataFrame:
+    """How the checks stand after every part, over all parts up to it in the order of the column ``part``.
+
+    ``summaries`` holds the rows of ``summarise_part`` for every part. A value
+    outside an accepted list counts from the first part that holds it.
+    """
+    check = ["model", "column_name", "check_name", "severity"]
+    first_seen = summaries.where("value IS NOT NULL").groupBy(*check, "value").agg(F.min(part).alias(part), F.min("violations").alias("violations"))
+    new = summaries.where("value IS NULL").unionByName(first_seen).groupBy(part, *check).agg(F.sum("violations").alias("violations"))
+    so_far = F.sum("violations").over(Window.partitionBy(*check).orderBy(part))
+    return new.withColumn("violations", so_far).select(part, "model", "column_name", "check_name", "violations", _status())

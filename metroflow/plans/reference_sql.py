@@ -42,6 +42,7 @@ DEPENDENCIES: dict[str, tuple[str, ...]] = {
     "trip_row_accounting": ("fact_trips",),
     "fhv_partitioned_clustered_table": ("fhv_typed_table",),
     "trip_quality_report": ("stg_green_trips", "stg_yellow_trips", "stg_fhv_trips"),
+    "trip_star_monthly_loads": ("stg_green_trips", "stg_yellow_trips", "stg_fhv_trips"),
     "turnstile_quality_report": ("stg_station", "stg_booth", "stg_turnstile", "dim_booth_all", "fact_turnstile"),
 }
 

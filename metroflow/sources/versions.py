@@ -40,6 +40,19 @@ def current(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(published[-1]) if published else None
 
 
+def new_version(table: str) -> str:
+    """A folder for the next version of ``table``; nobody reads it before ``make_current``."""
+    return f"{table}/versions/{uuid.uuid4().hex}"
+
+
+def make_current(spark: SparkSession, version: str) -> None:
+    """Publish the finished folder ``version``, made by ``new_version``, in one step."""
+    table, name = version.rsplit("/versions/", 1)
+    published = list_files(spark, f"{table}/{MARKERS}")
+    number = int(published[-1].split(".")[0]) + 1 if published else 1
+    create_marker(spark, f"{table}/{MARKERS}/{number:012d}.{name}")
+
+
 def publish(
     df: DataFrame,
     table: str,
@@ -49,9 +62,6 @@ def publish(
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the rows of ``table`` by ``df`` (layout as in ``replace_table``); return the new version as stored."""
-    spark, version = df.sparkSession, uuid.uuid4().hex
-    path = replace_table(df, f"{table}/versions/{version}", partition_by, cluster_by, compression, spread_by=spread_by)
-    published = list_files(spark, f"{table}/{MARKERS}")
-    number = int(published[-1].split(".")[0]) + 1 if published else 1
-    create_marker(spark, f"{table}/{MARKERS}/{number:012d}.{version}")
-    return spark.read.parquet(path)
+    path = replace_table(df, new_version(table), partition_by, cluster_by, compression, spread_by=spread_by)
+    make_current(df.sparkSession, path)
+    return df.sparkSession.read.parquet(path)
