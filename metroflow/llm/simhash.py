@@ -11,7 +11,10 @@ one of them, and only anchors with a home member are compared. No pair of
 linked fingerprints is missed.
 
 Documents with equal fingerprints are one entry. Within an anchor, a search
-from member to member yields at most one link per member, never all pairs.
+from member to member yields at most one link per member, never all pairs. An
+anchor with very many members is split before they are moved: up to three
+different bits leave one of the other half's four bytes equal, so its members are
+dealt out by each of those bytes and compared where one agrees.
 
 Defined results for odd rows: a NULL or empty text has fingerprint zero and
 links like any other; NULL ids take part without naming a component; repeated
@@ -27,7 +30,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metroflow.llm.components import smallest_reachable
@@ -38,7 +41,7 @@ HASH_SEED = 42
 MAX_DISTANCE = 3
 # Hashes whose bits are counted at once.
 CHUNK = 1 << 16
-# Anchors with more members than this are compared by equal bytes of the other half.
+# Anchors with more members than this are split over tasks.
 LARGE_GROUP = 4096
 
 
@@ -127,40 +130,28 @@ def link_members(marks: np.ndarray, distance: int = MAX_DISTANCE) -> list[tuple[
 
 
 def _compare(distance: int):
-    def group_links(anchor: int, marks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        if len(marks) <= LARGE_GROUP:
-            return link_members(marks, distance)
-        # Members agree in this half; up to three different bits leave one byte of the other half equal.
-        other = 0 if anchor >> 32 else 32
-        links = []
-        for byte in range(4):
-            value = (marks >> np.uint64(other + 8 * byte)) & np.uint64(255)
-            for v in np.unique(value):
-                links += link_members(marks[value == v], distance)
-        return links
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [np.zeros(0, dtype=t) for t in (np.int64, bool, np.int64)]
         for batch in _with_end(batches):
             new = held if batch is None else [
                 np.concatenate([h, c.to_numpy(zero_copy_only=False)]) for h, c in zip(held, batch.columns)
             ]
-            anchor, home, mark = new
-            bounds = np.flatnonzero(np.diff(anchor)) + 1
+            place, home, mark = new
+            bounds = np.flatnonzero(np.diff(place)) + 1
             starts = np.concatenate([[0], bounds]).astype(np.int64)
-            if not len(anchor):
+            if not len(place):
                 continue
-            if batch is not None:  # the last anchor may go on in the next batch
+            if batch is not None:  # the last place may go on in the next batch
                 held = [c[starts[-1] :] for c in new]
                 ends, starts = starts[1:], starts[:-1]
             else:
-                ends = np.concatenate([bounds, [len(anchor)]])
+                ends = np.concatenate([bounds, [len(place)]])
             if not len(starts):
                 continue
             lived_in = np.logical_or.reduceat(home[: ends[-1]], starts)
             links = []
             for i in np.flatnonzero(lived_in & (ends - starts > 1)):
-                links += group_links(int(anchor[starts[i]]), np.unique(mark[starts[i] : ends[i]].view(np.uint64)))
+                links += link_members(np.unique(mark[starts[i] : ends[i]].view(np.uint64)), distance)
             if links:
                 a, b = (np.concatenate(side).view(np.int64) for side in zip(*links))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
@@ -173,15 +164,29 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def near_links(marks: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
-    """Links ``a, b`` that connect all distinct ``fingerprint`` values within ``distance`` (at most 3) bits."""
+def _places(crowded: Column) -> Column:
+    """Where a copy is compared: at its whole anchor, or at a crowded one by each byte of the half the anchor leaves out."""
+    anchor, mark = F.col("anchor"), F.col("fingerprint")
+    other = F.when(F.shiftright(anchor, 32) == 1, mark).otherwise(F.shiftrightunsigned(mark, 32))
+    parts = [F.shiftrightunsigned(other, 8 * byte).bitwiseAND(F.lit(255)) + (256 * byte + 1) for byte in range(4)]
+    whole = F.shiftleft(anchor, 11)
+    return F.explode(F.when(crowded, F.array(*[whole + part for part in parts])).otherwise(F.array(whole)))
+
+
+def near_links(marks: DataFrame, distance: int = MAX_DISTANCE, large_group: int = LARGE_GROUP) -> DataFrame:
+    """Links ``a, b`` that connect all distinct ``fingerprint`` values within ``distance`` (at most 3) bits.
+
+    Anchors with more than ``large_group`` members are split; the links' groups are the same for any value.
+    """
     if not 0 <= distance <= MAX_DISTANCE:
         raise ValueError(f"the anchors cover distances from 0 to {MAX_DISTANCE}")
+    copies = marks.select("fingerprint").mapInArrow(_replicate, "anchor long, home boolean, fingerprint long")
+    crowded = copies.groupBy("anchor").count().where(F.col("count") > large_group).select("anchor", F.lit(True).alias("crowded"))
     return (
-        marks.select("fingerprint")
-        .mapInArrow(_replicate, "anchor long, home boolean, fingerprint long")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        copies.join(crowded, "anchor", "left")
+        .select(_places(F.col("crowded")).alias("place"), "home", "fingerprint")
+        .repartition("place")
+        .sortWithinPartitions("place")
         .mapInArrow(_compare(distance), "a long, b long")
     )
 

@@ -108,6 +108,40 @@ def test_near_groups_match_brute_force(docs, empty):
     assert simhash.near_groups(empty).count() == 0
 
 
+def test_crowded_anchors_lose_no_link(spark):
+    draw = random.Random(8)
+    marks = {0, (1 << 64) - 1}
+    for centre in [draw.getrandbits(64) for _ in range(4)]:
+        for _ in range(150):
+            mark = centre
+            for bit in draw.sample(range(64), draw.randrange(7)):
+                mark ^= 1 << bit
+            marks.add(mark)
+    marks, signed = sorted(marks), lambda mark: mark - (1 << 64) if mark >> 63 else mark
+    table = spark.createDataFrame([(signed(mark),) for mark in marks], "fingerprint long")
+    near = {a: [b for b in marks if (a ^ b).bit_count() <= 3] for a in marks}
+
+    def groups(links):
+        left, found = set(links), set()
+        while left:
+            group, queue = set(), [left.pop()]
+            while queue:
+                group.add(at := queue.pop())
+                queue += [b for b in links[at] if b not in group]
+            left -= group
+            found.add(frozenset(group))
+        return found
+
+    for large_group in (3, 40, simhash.LARGE_GROUP):
+        links = {mark: [] for mark in marks}
+        for a, b in simhash.near_links(table, large_group=large_group).collect():
+            a, b = a % (1 << 64), b % (1 << 64)
+            assert (a ^ b).bit_count() <= 3
+            links[a].append(b)
+            links[b].append(a)
+        assert groups(links) == groups(near)
+
+
 def test_mix_meets_its_targets(spark, empty):
     rows = [(i, "w " * (5 + i % 7), f"s{i % 10 // 4}", "en" if i % 3 else None, None, "") for i in range(3000)]
     shares = spark.createDataFrame([("s0", 0.3), ("s1", 0.4), ("s2", 0.3)], "source string, share double")
