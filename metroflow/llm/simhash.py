@@ -182,6 +182,8 @@ def near_links(marks: DataFrame, distance: int = MAX_DISTANCE, large_group: int
         raise ValueError(f"the anchors cover distances from 0 to {MAX_DISTANCE}")
     copies = marks.select("fingerprint").mapInArrow(_replicate, "anchor long, home boolean, fingerprint long")
     crowded = copies.groupBy("anchor").count().where(F.col("count") > large_group).select("anchor", F.lit(True).alias("crowded"))
+    # Stored first, so that Spark knows its size when it plans the join and moves no copies for a few anchors.
+    crowded = stored(crowded, "simhash_crowded_anchors")
     return (
         copies.join(crowded, "anchor", "left")
         .select(_places(F.col("crowded")).alias("place"), "home", "fingerprint")
