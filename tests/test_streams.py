@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+from builders import zones_frame
 from pyspark.sql import functions as F
 
 from metroflow.sources import tables
@@ -252,3 +254,27 @@ def test_spells_are_those_of_all_rides_in_any_order(spark, sf001, scratch_dir):
     early.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/inbox")
     spells.start_spells(follow(spark, f"{scratch_dir}/inbox", log), scratch_dir).awaitTermination()
     assert sorted(map(tuple, spells.stored_spells(spark, scratch_dir).collect())) == sorted(expected)
+
+
+@pytest.fixture(scope="module")
+def messages_in_files(spark, tmp_path_factory):
+    """A data folder whose message table is a folder of two files."""
+    # Made-up ride messages for the test: two green and two for-hire rides of one zone within ten minutes.
+    value = '{"pickup_location_id": 1, "pickup_datetime": "2019-01-01 10:0%d:00"}'
+    rows = [
+        (b"1", (value % n).encode(), "rides_green" if n < 2 else "rides_fhv", 0, n, dt.datetime(2019, 1, 1, 10, n), 0)
+        for n in range(4)
+    ]
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp_ntz, timestamptype int"
+    folder = str(tmp_path_factory.mktemp("messages"))
+    for half in (rows[::2], rows[1::2]):
+        spark.createDataFrame(half, schema).coalesce(1).write.mode("append").parquet(f"{folder}/ride_messages.parquet")
+    zones_frame(spark).write.parquet(f"{folder}/zone_lookup.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("job, found", [
+    ("stream_green_fhv_join", 4),
+])
+def test_message_table_may_be_a_folder_of_files(spark, messages_in_files, job, found):
+    assert getattr(rides, f"{job}_job")(spark, messages_in_files).count() == found
