@@ -281,6 +281,7 @@ def messages_in_files(spark, tmp_path_factory):
     ("stream_relay_all_rides", 4),
     ("stream_relay_clean", 4),
     ("stream_rides_by_location", 1),
+    ("stream_rides_console", 1),
 ])
 def test_message_table_may_be_a_folder_of_files(spark, messages_in_files, job, found):
     assert getattr(rides, f"{job}_job")(spark, messages_in_files).count() == found
