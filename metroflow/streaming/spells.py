@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from metroflow.sources import tables
 from metroflow.sources.storage import run_folder
 from metroflow.sources.versions import current, publish
-from metroflow.streaming.replay import replayed
+from metroflow.streaming.replay import replay
 from metroflow.streaming.warehouse import read_rides
 
 GAP = "INTERVAL 10 MINUTES"
@@ -68,6 +68,6 @@ def stored_spells(spark: SparkSession, folder: str) -> DataFrame:
 def stream_zone_busy_spells_job(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """Replay the ride log in order of arrival and keep each pickup zone's busy spells; return the final table."""
     folder = run_folder(spark, "stream_zone_busy_spells")
-    messages = replayed(spark, tables.read_table(spark, data_dir, "ride_arrivals"), "batch", f"{folder}/inbox", slices)
-    start_spells(messages, folder).awaitTermination()
+    log = tables.read_table(spark, data_dir, "ride_arrivals")
+    replay(log, "batch", f"{folder}/inbox", slices, lambda messages: start_spells(messages, folder))
     return stored_spells(spark, folder)

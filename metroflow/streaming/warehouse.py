@@ -18,7 +18,7 @@ from metroflow.functions.columns import day_of
 from metroflow.functions.json_codec import decode_value, typed_ride_fields
 from metroflow.sources import tables
 from metroflow.sources.storage import path_exists, run_folder
-from metroflow.streaming.replay import replayed
+from metroflow.streaming.replay import replay
 
 RIDE_COLUMNS = ["topic", "pickup_location_id", "dropoff_location_id", "pickup_datetime", "dropoff_datetime"]
 RIDE_TABLE_SCHEMA = (
@@ -31,7 +31,8 @@ def read_rides(messages: DataFrame) -> DataFrame:
     """All columns of ``messages`` and the typed ride; ``pickup_datetime`` is NULL if the message is no ride."""
     pickup_id, dropoff_id, pickup, dropoff, _ = typed_ride_fields("_parsed")
     readable = F.is_valid_utf8(F.col("value").cast("string"))
-    parsed = messages.withColumn("_parsed", F.when(readable, decode_value("value")))
+    # Filters on the typed columns stop at the explode, so they don't parse the values again.
+    parsed = messages.select("*", F.explode(F.array(F.when(readable, decode_value("value")))).alias("_parsed"))
     return parsed.select(*messages.columns, pickup_id, dropoff_id, pickup, dropoff)
 
 
@@ -83,6 +84,6 @@ def stored_rides(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rides_to_warehouse_job(spark: SparkSession, data_dir: str, slices: int = 4) -> DataFrame:
     """Replay the ride log in order of arrival and store every ride once; return the ride table."""
     folder = run_folder(spark, "stream_rides_to_warehouse")
-    messages = replayed(spark, tables.read_table(spark, data_dir, "ride_arrivals"), "batch", f"{folder}/inbox", slices)
-    start_ride_warehouse(messages, folder).awaitTermination()
+    log = tables.read_table(spark, data_dir, "ride_arrivals")
+    replay(log, "batch", f"{folder}/inbox", slices, lambda messages: start_ride_warehouse(messages, folder))
     return stored_rides(spark, folder)

@@ -8,8 +8,9 @@ from builders import zones_frame
 from pyspark.sql import functions as F
 
 from metroflow.sources import tables
+from metroflow.sources.storage import list_files
 from metroflow.streaming import rides, sinks, spells, warehouse
-from metroflow.streaming.replay import follow, land_in_order
+from metroflow.streaming.replay import follow, land_in_order, replay
 from metroflow.streaming.sinks import latest_by_key, start_changelog_sink
 from metroflow.streaming.topics import Topics
 
@@ -285,3 +286,24 @@ def messages_in_files(spark, tmp_path_factory):
 ])
 def test_message_table_may_be_a_folder_of_files(spark, messages_in_files, job, found):
     assert getattr(rides, f"{job}_job")(spark, messages_in_files).count() == found
+
+
+@pytest.mark.parametrize("start, stored", [
+    (warehouse.start_ride_warehouse, warehouse.stored_rides),
+])
+def test_a_replayed_step_is_one_batch_however_many_files_it_has(spark, scratch_dir, start, stored):
+    # Made-up rides for the test, an hour apart, in eight files; two steps bring four each.
+    value = F.format_string('{"pickup_location_id": 1, "pickup_datetime": "2019-01-01 %02d:00:00"}', "batch").cast("binary")
+    log = spark.range(8).repartition(8).select(
+        F.col("id").alias("batch"), F.lit("rides_fhv").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset")
+    ).withColumn("key", F.lit("1").cast("binary")).withColumn("value", value)
+    replay(log, "batch", f"{scratch_dir}/inbox", 2, lambda messages: start(messages, scratch_dir))
+    assert stored(spark, scratch_dir).count() == 8
+    assert len(list_files(spark, f"{scratch_dir}/inbox", ".parquet")) > 2
+    assert len(list_files(spark, f"{scratch_dir}/checkpoint/commits")) == 2
+
+
+def test_filters_on_ride_columns_do_not_parse_values_again(spark):
+    messages = spark.createDataFrame([(b"{}",)], "value binary")
+    plan = warehouse.read_rides(messages).where("pickup_location_id IS NOT NULL")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
