@@ -290,6 +290,7 @@ def test_message_table_may_be_a_folder_of_files(spark, messages_in_files, job, f
 
 @pytest.mark.parametrize("start, stored", [
     (warehouse.start_ride_warehouse, warehouse.stored_rides),
+    (spells.start_spells, spells.stored_spells),
 ])
 def test_a_replayed_step_is_one_batch_however_many_files_it_has(spark, scratch_dir, start, stored):
     # Made-up rides for the test, an hour apart, in eight files; two steps bring four each.
