@@ -15,7 +15,9 @@ readers to few of them.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +42,28 @@ def load_month(staged: dict[str, DataFrame], zones: DataFrame, warehouse: str, m
     """
     spark, part = zones.sparkSession, new_version(f"{warehouse}/{month:%Y-%m}")
     green, yellow, for_hire = (staged[m] for m in TRIP_MODELS)
-    facts = spark.read.parquet(
-        replace_table(trips.trip_facts(green, yellow, zones), f"{part}/{FACTS}", cluster_by=["pickup_datetime"])
-    )
-    replace_table(for_hire, f"{part}/{FHV_FACTS}", cluster_by=["pickup_datetime", "affiliated_base_number"])
-    replace_table(trips.zone_revenue(facts), f"{part}/{trips.REVENUE_TABLE}")
-    found = summarise_part({**staged, "zone_lookup": zones}, trip_checks())
-    replace_table(found.withColumn("load_month", F.lit(month)).coalesce(1), f"{part}/{CHECKS}")
+
+    def add_facts_and_revenue() -> None:
+        facts = replace_table(trips.trip_facts(green, yellow, zones), f"{part}/{FACTS}", cluster_by=["pickup_datetime"])
+        replace_table(trips.zone_revenue(spark.read.parquet(facts)), f"{part}/{trips.REVENUE_TABLE}")
+
+    def add_for_hire_facts() -> None:
+        replace_table(for_hire, f"{part}/{FHV_FACTS}", cluster_by=["pickup_datetime", "affiliated_base_number"])
+
+    def add_checks() -> None:
+        found = summarise_part({**staged, "zone_lookup": zones}, trip_checks())
+        replace_table(found.withColumn("load_month", F.lit(month)).coalesce(1), f"{part}/{CHECKS}")
+
+    _side_by_side(add_facts_and_revenue, add_for_hire_facts, add_checks)
     make_current(spark, part)
 
 
+def _side_by_side(*writes: Callable[[], object]) -> list:
+    """Run writes that don't need each other at once, so that small ones don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        return [done.result() for done in [pool.submit(write) for write in writes]]
+
+
 def warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """The table ``name`` over all months loaded so far."""
     loads = (versions(spark, f"{warehouse}/{month}") for month in list_files(spark, warehouse))
@@ -72,7 +86,8 @@ def land_by_month(staged: DataFrame, folder: str) -> DataFrame:
 
 def load_all_months(staged: dict[str, DataFrame], zones: DataFrame, folder: str) -> str:
     """Load every month in which any staged model has a pickup, in order; return the warehouse folder."""
-    landed = {name: land_by_month(rows, f"{folder}/landed/{name}") for name, rows in staged.items()}
+    landing = [partial(land_by_month, rows, f"{folder}/landed/{name}") for name, rows in staged.items()]
+    landed = dict(zip(staged, _side_by_side(*landing)))
     months = reduce(DataFrame.union, [rows.select("load_month") for rows in landed.values()]).distinct()
     for (month,) in months.orderBy("load_month").collect():
         arrived = {name: rows.where(F.col("load_month") == month).drop("load_month") for name, rows in landed.items()}

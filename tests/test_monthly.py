@@ -1,6 +1,7 @@
 """The trip warehouse grown by months: check standings, stored tables, repeated and interrupted loads."""
 
 import datetime as dt
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,19 @@ def test_a_repeated_load_replaces_its_month_and_an_interrupted_one_changes_nothi
     assert rows_of(facts()) == before
 
 
+def test_tables_of_a_load_that_need_no_other_are_written_at_once(spark, scratch_dir, monkeypatch):
+    all_three = threading.Barrier(3, timeout=60)
+
+    def write(df, path, *layout, **more):
+        if not path.endswith(trips.REVENUE_TABLE):
+            all_three.wait()
+        return replace_table(df, path, *layout, **more)
+
+    monkeypatch.setattr(monthly, "replace_table", write)
+    monthly.load_month(month_of_trips(spark, 5, 1, 9), zones_frame(spark), scratch_dir, dt.date(2019, 5, 1))
+    assert monthly.warehouse_table(spark, scratch_dir, trips.REVENUE_TABLE).count() == 1
+
+
 def test_no_trips_no_loads(spark, scratch_dir):
     staged = {name: rows.limit(0) for name, rows in month_of_trips(spark, 5, 1).items()}
     got = monthly.checks_by_load(spark, monthly.load_all_months(staged, zones_frame(spark), scratch_dir))
