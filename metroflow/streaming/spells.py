@@ -35,24 +35,27 @@ def merged_spells(spells: DataFrame) -> DataFrame:
     ).select(*SPELL_COLUMNS)
 
 
-def ride_spells(messages: DataFrame) -> DataFrame:
-    """The spells of a set of messages; rides of one second are added up first, which bounds a busy zone's rows."""
+def ride_slots(messages: DataFrame) -> DataFrame:
+    """The rides of a set of messages, added up by zone and slot of ``GAP``: parts of spells for ``merged_spells``.
+
+    Pickups of one slot are never further apart than a spell allows. So a zone has
+    as many rows as slots, however many rides it has.
+    """
     rides = read_rides(messages).where("pickup_location_id IS NOT NULL AND pickup_datetime IS NOT NULL")
-    seconds = rides.groupBy("pickup_location_id", "pickup_datetime").agg(F.count(F.lit(1)).alias("rides"))
-    return merged_spells(
-        seconds.select("pickup_location_id", F.col("pickup_datetime").alias("spell_start"), F.col("pickup_datetime").alias("spell_end"), "rides")
-    )
+    return rides.groupBy("pickup_location_id", F.window("pickup_datetime", GAP)).agg(
+        F.min("pickup_datetime").alias("spell_start"), F.max("pickup_datetime").alias("spell_end"), F.count(F.lit(1)).alias("rides")
+    ).select(*SPELL_COLUMNS)
 
 
 def add_batch(messages: DataFrame, batch_id: int, table: str) -> None:
     """Bring the stored spells up to date with a batch, once."""
-    stored, new = current(messages.sparkSession, table), ride_spells(messages)
+    stored, parts = current(messages.sparkSession, table), ride_slots(messages)
     if stored is not None:
         done = stored.agg(F.max("stream_batch")).first()[0]
         if done is not None and done >= batch_id:
             return
-        new = merged_spells(stored.select(*SPELL_COLUMNS).unionByName(new))
-    publish(new.withColumn("stream_batch", F.lit(batch_id).cast("long")), table)
+        parts = stored.select(*SPELL_COLUMNS).unionByName(parts)
+    publish(merged_spells(parts).withColumn("stream_batch", F.lit(batch_id).cast("long")), table)
 
 
 def start_spells(messages: DataFrame, folder: str) -> StreamingQuery:

@@ -257,6 +257,18 @@ def test_spells_are_those_of_all_rides_in_any_order(spark, sf001, scratch_dir):
     assert sorted(map(tuple, spells.stored_spells(spark, scratch_dir).collect())) == sorted(expected)
 
 
+def test_a_busy_zone_has_one_row_for_each_slot_before_spells_are_merged(spark):
+    # Made-up rides for the test: one a second for twenty minutes, one just within the gap of a spell and one just beyond it.
+    start = dt.datetime(2019, 1, 1, 10)
+    seconds = [*range(1200), 1199 + 600, 1199 + 600 + 601]
+    rows = [(json.dumps({"pickup_location_id": 1, "pickup_datetime": str(start + dt.timedelta(seconds=s))}).encode(),) for s in seconds]
+    slots = spells.ride_slots(spark.createDataFrame(rows, "value binary"))
+    assert sorted(r.rides for r in slots.collect()) == [1, 1, 600, 600]
+    found = sorted((r.spell_start, r.spell_end, r.rides) for r in spells.merged_spells(slots).collect())
+    at = [start + dt.timedelta(seconds=s) for s in (0, 1799, 2400)]
+    assert found == [(at[0], at[1], 1201), (at[2], at[2], 1)]
+
+
 @pytest.fixture(scope="module")
 def messages_in_files(spark, tmp_path_factory):
     """A data folder whose message table is a folder of two files."""
